@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Python workers receive this module's code with the task, so executors need no
 # copy of the package installed.
@@ -36,11 +37,11 @@ def norm_term(s: str | None) -> str | None:
     return t.lstrip(LEADING_STRIP).rstrip(TRAILING_STRIP)
 
 
-@F.pandas_udf("string")
-def _norm_udf(terms: pd.Series) -> pd.Series:
+def _norm_batch(terms: pd.Series) -> pd.Series:
     return terms.map(norm_term, na_action="ignore")
 
 
 def lenient_norm(term: Column | str) -> Column:
-    """Column expression applying ``norm_term``."""
-    return _norm_udf(F.col(term) if isinstance(term, str) else term)
+    """Column expression applying ``norm_term`` (an Arrow-batched pandas UDF)."""
+    udf = F.pandas_udf(_norm_batch, StringType())
+    return udf(F.col(term) if isinstance(term, str) else term)

@@ -26,7 +26,9 @@ ASCII_WHITESPACE = " \t\n\u000b\u000c\r"
 # The same set as a Java regular expression matching one run of them.
 _WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -38,9 +40,9 @@ def tokens(text: Column | str) -> Column:
     t = _col(text)
     trimmed = F.rtrim(t, F.lit(ASCII_WHITESPACE))
     return (
-        F.when(t.isNull(), _EMPTY)
+        F.when(t.isNull(), _empty())
         .when(t == F.lit(""), F.array(F.lit("")))
-        .when(trimmed == F.lit(""), _EMPTY)
+        .when(trimmed == F.lit(""), _empty())
         .otherwise(F.split(trimmed, _WHITESPACE_RUN))
     )
 
@@ -70,7 +72,7 @@ def ngrams(token_array: Column | str, n: int) -> Column:
         F.sequence(F.lit(1), F.size(arr) - F.lit(n - 1)),
         lambda i: F.array_join(F.array_remove(F.slice(arr, i, n), ""), " "),
     )
-    return F.when(F.size(arr) >= F.lit(n), windows).otherwise(_EMPTY)
+    return F.when(F.size(arr) >= F.lit(n), windows).otherwise(_empty())
 
 
 def is_hashtag(term: Column | str) -> Column:

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 from termstats.operators.archive import dedup_rows, latest_copies
 from termstats.plans._common import output_dir
 from termstats.sinks import fs
 from termstats.sources.tables import read_posts
+from termstats.plans import _sql as S
 
 
 def _versions(spark: SparkSession, store: str) -> list[str]:
@@ -59,3 +61,12 @@ def dedup_post_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     path = output_dir(spark, "dedup_post_archive", base_dir)
     dedup_rows(read_posts(spark, base_dir, spread_out=False)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB over the tables as views) -------------------------------
+
+LATEST_POSTS_SQL = (
+    "SELECT post_id, user_id, handle, text, lang, created_at, received_at, reply_to_id FROM posts "
+    "QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC, text DESC NULLS LAST) = 1"
+)
+DEDUP_POST_ARCHIVE_SQL = "SELECT DISTINCT * FROM posts"

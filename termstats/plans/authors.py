@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from pyspark.sql import functions as F
 
 from termstats.operators.counts import count_terms as count_values
@@ -11,6 +12,7 @@ from termstats.operators.stats import distinct_posts_per_user
 from termstats.operators.stats import late_arrival_report as late_report
 from termstats.operators.stats import posts_per_user as activity
 from termstats.sources.tables import read_posts
+from termstats.plans import _sql as S
 
 
 def count_terms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +39,24 @@ def top_posters(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of writing: rows, rows over an hour late, longest delay in seconds."""
     return late_report(read_posts(spark, base_dir, ["created_at", "received_at"], spread_out=False))
+
+
+# Reference SQL (DuckDB over the tables as views) -------------------------------
+
+COUNT_TERMS_SQL = "SELECT handle AS term, count(*) AS cnt FROM posts GROUP BY handle"
+UNIQUE_AUTHORS_SQL = "SELECT DISTINCT user_id FROM posts"
+POSTS_PER_USER_SQL = (
+    "SELECT user_id, count(*) AS n_rows, count(DISTINCT post_id) AS posts, "
+    "min(created_at) AS first_at, max(created_at) AS last_at FROM posts GROUP BY user_id"
+)
+TOP_POSTERS_SQL = (
+    "WITH c AS (SELECT user_id, count(DISTINCT post_id) AS posts FROM posts WHERE user_id IS NOT NULL GROUP BY user_id) "
+    "SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INTEGER) AS rank, user_id, posts "
+    "FROM c ORDER BY posts DESC, user_id LIMIT 10"
+)
+LATE_ARRIVAL_REPORT_SQL = (
+    f"SELECT {S.utc_day('created_at')} AS day, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000) AS late_rows, "
+    "CAST(trunc(max(epoch_us(received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS max_delay_s "
+    "FROM posts GROUP BY 1"
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from pyspark.sql import functions as F
 
 from termstats.functions.text import hour_start, utc_day
@@ -17,6 +18,7 @@ from termstats.plans._common import output_dir
 from termstats.sinks.files import format_counts as render_counts
 from termstats.sinks.files import read_counts, write_counts
 from termstats.sources.tables import read_posts
+from termstats.plans import _sql as S
 
 
 def _texts(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
@@ -140,3 +142,88 @@ def word_counts_latest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def frequent_phrase_mining(spark: SparkSession, base_dir: str, threshold: int = 100) -> DataFrame:
     """Every n-gram of any length occurring more than 100 times: ``n, term, cnt``."""
     return frequent_phrases(_texts(spark, base_dir), threshold)
+
+
+# Reference SQL (DuckDB over the tables as views) -------------------------------
+
+EXTRACT_TEXT_SQL = "SELECT text FROM posts"
+SPLIT_WORDS_SQL = f"WITH {S.TOKENIZED}, {S.WORDS} SELECT term FROM words"
+NGRAMS_SQL = f"WITH {S.TOKENIZED} SELECT unnest({S.ngrams(5)}) AS term FROM tk"
+WORD_COUNTS_SQL = f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS} SELECT term, cnt FROM wc"
+
+
+def ngram_counts_sql(n: int) -> str:
+    return (
+        f"WITH {S.TOKENIZED}, g AS (SELECT unnest({S.ngrams(n)}) AS term FROM tk) "
+        "SELECT term, count(*) AS cnt FROM g GROUP BY term"
+    )
+
+
+NGRAM_COUNTS_SQL = ngram_counts_sql(5)
+BIGRAM_COUNTS_SQL = ngram_counts_sql(2)
+TRIGRAM_COUNTS_SQL = ngram_counts_sql(3)
+FILTER_FREQUENT_SQL = f"SELECT * FROM ({BIGRAM_COUNTS_SQL}) WHERE cnt > 50"
+TOP_N_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS} "
+    "SELECT CAST(row_number() OVER (ORDER BY cnt DESC, term) AS INTEGER) AS rank, term, cnt "
+    "FROM wc ORDER BY cnt DESC, term LIMIT 10"
+)
+FORMAT_COUNTS_SQL = f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS} SELECT term || ':' || cnt AS line FROM wc"
+CORPUS_TOTALS_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS} SELECT "
+    "(SELECT count(*) FROM tk) AS n_rows, "
+    "(SELECT count(*) FROM tk WHERE text IS NULL) AS null_texts, "
+    "(SELECT count(*) FROM tk WHERE text = '') AS empty_texts, "
+    "(SELECT count(*) FROM words) AS tokens, "
+    "(SELECT count(DISTINCT term) FROM words) AS terms, "
+    "(SELECT CAST(coalesce(sum(greatest(len(tokens) - 4, 0)), 0) AS BIGINT) FROM tk) AS fivegrams"
+)
+TEXT_LENGTH_STATS_SQL = (
+    f"WITH {S.TOKENIZED} SELECT lang, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE text IS NULL) AS null_texts, "
+    "CAST(sum(len(tokens)) AS BIGINT) AS tokens, CAST(max(len(tokens)) AS BIGINT) AS max_tokens, "
+    "CAST(sum(len(tokens)) AS DOUBLE) / nullif(count(text), 0) AS avg_tokens "
+    "FROM tk GROUP BY lang"
+)
+HASHTAG_COUNTS_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS} SELECT term, count(*) AS cnt FROM words "
+    "WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY term"
+)
+MENTION_COUNTS_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS} SELECT term, count(*) AS cnt FROM words "
+    "WHERE starts_with(term, '@') AND length(term) >= 2 GROUP BY term"
+)
+WORD_COUNTS_BY_LANG_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT lang, unnest(tokens) AS term FROM tk) "
+    "SELECT lang, term, count(*) AS cnt FROM w GROUP BY lang, term"
+)
+WORD_COUNTS_BY_DAY_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_day('created_at')} AS day, unnest(tokens) AS term FROM tk) "
+    "SELECT day, term, count(*) AS cnt FROM w GROUP BY day, term"
+)
+HOURLY_HASHTAG_COUNTS_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_hour('created_at')} AS window_start, unnest(tokens) AS term FROM tk) "
+    "SELECT window_start, term, count(*) AS cnt FROM w "
+    "WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY window_start, term"
+)
+TOP_HASHTAGS_PER_DAY_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_day('created_at')} AS day, unnest(tokens) AS term FROM tk), "
+    "c AS (SELECT day, term, count(*) AS cnt FROM w WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY day, term), "
+    "r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, term) AS INTEGER) AS rank, term, cnt FROM c) "
+    "SELECT * FROM r WHERE rank <= 10"
+)
+TERM_DOCUMENT_FREQUENCY_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT post_id, unnest(tokens) AS term FROM tk) "
+    "SELECT term, count(DISTINCT post_id) AS posts FROM w GROUP BY term"
+)
+TOP_TERMS_PER_USER_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT user_id, unnest(tokens) AS term FROM tk WHERE user_id IS NOT NULL), "
+    "c AS (SELECT user_id, term, count(*) AS cnt FROM w GROUP BY user_id, term), "
+    "r AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY cnt DESC, term) AS INTEGER) AS rank, term, cnt FROM c) "
+    "SELECT * FROM r WHERE rank <= 3"
+)
+WORD_COUNTS_LATEST_POSTS_SQL = (
+    "WITH latest AS (SELECT * FROM posts QUALIFY row_number() OVER "
+    "(PARTITION BY post_id ORDER BY received_at DESC, text DESC NULLS LAST) = 1), "
+    f"tk AS (SELECT {S.TOKENS} AS tokens FROM latest), {S.WORDS}, {S.WORD_COUNTS} SELECT term, cnt FROM wc"
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from pyspark.sql import functions as F
 
 from termstats.functions.text import ASCII_WHITESPACE
@@ -11,6 +12,7 @@ from termstats.sources.feed import parse_feed
 from termstats.sources.feed import parse_posts as parse_feed_posts
 from termstats.sources.feed import rejected_lines as feed_rejects
 from termstats.sources.tables import read_post_lines
+from termstats.plans import _sql as S
 
 
 def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,3 +90,12 @@ def rejects_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("lines"), F.min("line_id").alias("first_line_id"))
     )
+
+
+# Reference SQL (DuckDB over the tables as views) -------------------------------
+
+SCAN_LINES_SQL = "SELECT line_id, value FROM post_lines"
+DUPLICATE_FEED_LINES_SQL = (
+    "SELECT value, count(*) AS copies, min(line_id) AS first_line_id FROM post_lines "
+    "GROUP BY value HAVING count(*) >= 2"
+)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 from termstats.functions.text import utc_day
 from termstats.operators import matching as M
 from termstats.operators.counts import word_counts
 from termstats.operators.ranking import sort_by_count as rank_all
 from termstats.operators.ranking import top_n, top_n_per_group
 from termstats.sources.tables import read_posts, read_watch_terms
+from termstats.plans import _sql as S
 
 
 def _texts(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
@@ -85,3 +87,63 @@ def phrase_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_matches_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watch entries counted leniently (case, Unicode form, leading mark, trailing punctuation ignored)."""
     return M.phrase_matches_normalized(word_counts(_texts(spark, base_dir)), read_watch_terms(spark, base_dir))
+
+
+# Reference SQL (DuckDB over the tables as views) -------------------------------
+
+READ_PHRASES_SQL = "SELECT entry_no, term FROM watch_terms"
+MATCH_PHRASES_SQL = f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS}, {S.WATCH_HITS} SELECT term, cnt FROM hits"
+SORT_BY_COUNT_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS}, {S.WATCH_HITS} "
+    "SELECT CAST(row_number() OVER (ORDER BY cnt DESC, term) AS INTEGER) AS rank, term, cnt FROM hits"
+)
+TOP_PHRASES_SQL = f"SELECT * FROM ({SORT_BY_COUNT_SQL}) WHERE rank <= 10"
+TOP_PHRASES_PER_LIST_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS}, {S.WATCH_HITS}, "
+    "r AS (SELECT list_name, CAST(row_number() OVER (PARTITION BY list_name ORDER BY cnt DESC, term) AS INTEGER) AS rank, "
+    "term, cnt FROM hits) SELECT * FROM r WHERE rank <= 10"
+)
+TOP_PHRASES_BY_DAY_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_day('created_at')} AS day, unnest(tokens) AS term FROM tk), "
+    "c AS (SELECT day, term, count(*) AS cnt FROM w GROUP BY day, term), "
+    "h AS (SELECT c.day, w.term, c.cnt FROM watch_terms w JOIN c ON w.term = c.term), "
+    "r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, term) AS INTEGER) AS rank, term, cnt FROM h) "
+    "SELECT * FROM r WHERE rank <= 10"
+)
+PHRASE_POST_COUNTS_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT post_id, unnest(tokens) AS term FROM tk), "
+    "d AS (SELECT DISTINCT term FROM watch_terms) "
+    "SELECT d.term, count(DISTINCT w.post_id) AS posts FROM d LEFT JOIN w ON d.term = w.term GROUP BY d.term"
+)
+UNMATCHED_PHRASES_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS} SELECT entry_no, list_name, term FROM watch_terms "
+    "WHERE term NOT IN (SELECT term FROM words)"
+)
+WATCH_LIST_DUPLICATES_SQL = (
+    "SELECT term, count(*) AS entries, min(entry_no) AS first_entry FROM watch_terms GROUP BY term HAVING count(*) >= 2"
+)
+PHRASE_DAILY_TREND_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_day('created_at')} AS day, unnest(tokens) AS term FROM tk), "
+    "c AS (SELECT term, day, count(*) AS cnt FROM w WHERE term IN (SELECT term FROM watch_terms) GROUP BY term, day) "
+    "SELECT a.term, a.day, a.cnt, coalesce(b.cnt, 0) AS prev_cnt, a.cnt - coalesce(b.cnt, 0) AS change "
+    "FROM c a LEFT JOIN c b ON a.term = b.term AND b.day = a.day - 1"
+)
+PHRASE_COOCCURRENCE_SQL = (
+    f"WITH r AS (SELECT row_number() OVER () AS rid, post_id, {S.TOKENS} AS tokens FROM posts), "
+    "w AS (SELECT DISTINCT rid, post_id, unnest(tokens) AS term FROM r), "
+    "m AS (SELECT * FROM w WHERE term IN (SELECT term FROM watch_terms)) "
+    "SELECT a.term AS term_a, b.term AS term_b, count(DISTINCT a.post_id) AS posts "
+    "FROM m a JOIN m b ON a.rid = b.rid AND a.term < b.term GROUP BY a.term, b.term"
+)
+# norm(s): NFC, lower case, leading U+200F removed, trailing , . ! ? : ; and ASCII whitespace removed.
+_NORM = (
+    "rtrim(ltrim(lower(nfc_normalize({x})), chr(8207)), "
+    "',.!?:;' || chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+)
+PHRASE_MATCHES_NORMALIZED_SQL = (
+    f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS}, "
+    f"n AS (SELECT {_NORM.format(x='term')} AS norm, sum(cnt) AS cnt FROM wc GROUP BY 1), "
+    f"e AS (SELECT entry_no, term, {_NORM.format(x='term')} AS norm FROM watch_terms) "
+    "SELECT e.entry_no, e.term, CAST(coalesce(n.cnt, 0) AS BIGINT) AS cnt FROM e LEFT JOIN n ON e.norm = n.norm "
+    "WHERE e.norm <> ''"
+)
