@@ -40,34 +40,33 @@ def frequent_phrases(
 
     ``max_n`` optionally stops the search at that length; by default it runs until
     no longer n-gram is frequent.
+
+    Level 1 is a plain word count over the scan. From then on each level writes one
+    checkpoint, its candidate occurrences; the frequent set is counted from it and
+    the surviving occurrences are semi-joined from it again for the next level.
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
     rows = posts.select(F.monotonically_increasing_id().alias("row"), tokens(text_col).alias("_tokens"))
-    positions = rows.select("row", F.posexplode("_tokens").alias("pos", "gram")).withColumn("last", F.col("gram"))
+    candidates = rows.select("row", F.posexplode("_tokens").alias("pos", "gram")).withColumn("last", F.col("gram"))
 
-    frequent = _frequent(positions, threshold).checkpoint(eager=True)
-    occurrences = (
-        positions.join(bounded_broadcast(frequent.select("gram")), "gram", "left_semi")
-        .select("row", "pos", "gram", "last")
-        .checkpoint(eager=True)
-    )
-    levels = [frequent.select(F.lit(1).alias("n"), F.col("gram").alias("term"), "cnt")]
+    levels = []
     n = 1
-    while (max_n is None or n < max_n) and not occurrences.isEmpty():
-        a = occurrences.alias("a")
-        b = occurrences.select("row", (F.col("pos") - 1).alias("pos"), F.col("last").alias("next"))
-        joined = a.join(b, ["row", "pos"], "inner")
-        gram = F.when(F.col("gram") == "", F.col("next")).otherwise(F.concat_ws(" ", "gram", "next"))
-        candidates = joined.select("row", "pos", gram.alias("gram"), F.col("next").alias("last"))
+    while True:
         frequent = _frequent(candidates, threshold).checkpoint(eager=True)
         if frequent.isEmpty():
             break
-        n += 1
         levels.append(frequent.select(F.lit(n).alias("n"), F.col("gram").alias("term"), "cnt"))
-        occurrences = candidates.join(
-            bounded_broadcast(frequent.select("gram")), "gram", "left_semi"
-        ).select("row", "pos", "gram", "last").checkpoint(eager=True)
+        if max_n is not None and n >= max_n:
+            break
+        occurrences = candidates.join(bounded_broadcast(frequent.select("gram")), "gram", "left_semi")
+        following = occurrences.select("row", (F.col("pos") - 1).alias("pos"), F.col("last").alias("next"))
+        joined = occurrences.join(following, ["row", "pos"], "inner")
+        gram = F.when(F.col("gram") == "", F.col("next")).otherwise(F.concat_ws(" ", "gram", "next"))
+        candidates = joined.select("row", "pos", gram.alias("gram"), F.col("next").alias("last")).checkpoint(eager=True)
+        n += 1
+    if not levels:
+        return spark.createDataFrame([], "n INT, term STRING, cnt BIGINT")
     result = levels[0]
     for level in levels[1:]:
         result = result.unionByName(level)

@@ -6,25 +6,13 @@ import collections
 import random
 
 from termstats.operators.mining import frequent_phrases
-
-
-def _tokens(text):
-    if text is None:
-        return []
-    if text == "":
-        return [""]
-    stripped = text.rstrip(" \t\n\x0b\x0c\r")
-    if not stripped:
-        return []
-    import re
-
-    return re.split(r"[ \t\n\x0b\x0c\r]+", stripped)
+from text_reference import tokens
 
 
 def _brute_force(texts, threshold):
     counts = collections.Counter()
     for text in texts:
-        toks = _tokens(text)
+        toks = tokens(text)
         for n in range(1, len(toks) + 1):
             for i in range(len(toks) - n + 1):
                 counts[(n, " ".join(t for t in toks[i : i + n] if t != ""))] += 1
