@@ -75,6 +75,30 @@ def ngrams(token_array: Column | str, n: int) -> Column:
     return F.when(F.size(arr) >= F.lit(n), windows).otherwise(_empty())
 
 
+def ngram_windows(token_array: Column | str, n: int) -> Column:
+    """The runs of ``n`` consecutive tokens as an array of structs (one field per slot).
+
+    ``arrays_zip`` of the token array shifted by 0..n-1 places: compiled code with
+    no per-element lambda. Null when there are fewer than ``n`` tokens, so
+    ``inline`` yields no row. Join a struct's fields with ``ngram_text``.
+    """
+    if not isinstance(n, int) or isinstance(n, bool) or n < 1:
+        raise ValueError(f"n-gram size must be a positive integer, got {n!r}")
+    arr = _col(token_array)
+    count = F.size(arr) - F.lit(n - 1)
+    shifted = [F.slice(arr, F.lit(k + 1), F.greatest(count, F.lit(1))).alias(f"t{k}") for k in range(n)]
+    return F.when(count >= F.lit(1), F.arrays_zip(*shifted))
+
+
+def ngram_text(slots: list[Column]) -> Column:
+    """Join one window's tokens with single spaces; an empty (first) token adds no space.
+
+    Non-empty tokens never start with a space, so the only leading space comes from
+    an empty first token, and ``ltrim`` removes exactly that.
+    """
+    return F.ltrim(F.concat_ws(" ", *slots))
+
+
 def is_hashtag(term: Column | str) -> Column:
     """True for a token whose first character is ``#`` and that has two or more characters."""
     t = _col(term)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstats.functions.text import is_hashtag, is_mention, ngrams, tokens
+from termstats.functions.text import is_hashtag, is_mention, ngram_text, ngram_windows, tokens
 
 
 def split_words(posts: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -24,11 +24,16 @@ def split_words(posts: DataFrame, text_col: str = "text", keep: Sequence[str] =
 def ngram_rows(posts: DataFrame, n: int, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per n-gram occurrence: ``term`` plus any ``keep`` columns.
 
-    The tokens are selected first and the n-gram array is exploded directly, so the
-    optimized plan splits each text exactly once.
+    The tokens are selected first, the windows of ``n`` tokens are generated with
+    ``inline`` and each is joined into a string in compiled code; the optimized plan
+    splits each text exactly once.
     """
+    if n == 1:
+        return split_words(posts, text_col, keep)
     with_tokens = posts.select(*keep, tokens(text_col).alias("_tokens"))
-    return with_tokens.select(*keep, F.explode(ngrams(F.col("_tokens"), n)).alias("term"))
+    windows = with_tokens.select(*keep, F.inline(ngram_windows(F.col("_tokens"), n)))
+    slots = [F.col(f"t{k}") for k in range(n)]
+    return windows.select(*keep, ngram_text(slots).alias("term"))
 
 
 def count_terms(terms: DataFrame, term_col: str = "term", by: Sequence[str] = ()) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every reader selects only the columns a job asks for, so the Parquet scan reads
 just those columns (``ReadSchema`` in the plan). ``spread`` adds a round-robin
-exchange only when a scan yields fewer partitions than the cluster has cores:
-a large table arrives as many splits and is left alone, while a small table held
-in one row group is not tokenised by a single task.
+exchange only when the input cannot keep the cluster's cores busy by itself: a
+large table arrives as many files and row groups and is left alone, while a
+small table held in one row group is not tokenised by a single task.
 """
 
 from __future__ import annotations
@@ -33,15 +33,28 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+# Parquet writers cut row groups of about this size; a scan task reads whole row
+# groups, so a file yields at most one busy task per row group.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has too few partitions.
+    """Round-robin ``df`` over the cluster when its files cannot fill the cores.
 
-    Checking the partition count plans the scan but runs no job. At scale a scan
-    already has far more splits than cores and this returns ``df`` unchanged.
+    With at least as many input files as cores the scan is already parallel and
+    ``df`` is returned unchanged (no file is inspected). With fewer files, their
+    sizes bound the number of row groups, hence of busy scan tasks; only when that
+    is below the core count is a round-robin exchange added.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    files = df.inputFiles()
+    if len(files) >= target:
+        return df
+    from termstats.sinks import fs
+
+    busy = sum(max(1, -(-fs.size(spark, f) // ROW_GROUP_BYTES)) for f in files)
+    if busy >= target:
         return df
     return df.repartition(target)
 

@@ -114,3 +114,10 @@ def test_ngram_plan_splits_each_text_once(spark):
     df = _texts(spark, ["a b c d e f"])
     plan = ngram_counts(df, 5)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_ngram_rows_match_vectors(spark):
+    df = _texts(spark, [t for t, _, _ in NGRAM_CASES])
+    for i, (_, n, want) in enumerate(NGRAM_CASES):
+        got = [r.term for r in ngram_rows(df.where(F.col("id") == i), n).collect()]
+        assert sorted(got) == sorted(want), NGRAM_CASES[i]
