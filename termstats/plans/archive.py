@@ -1,53 +1,86 @@
 """Archive maintenance jobs: exact de-duplication and a store of the latest copy per post.
 
-The store is a folder of versions (``v00000001``, ...), each a complete Parquet
-snapshot hash-partitioned by post_id. A merge reads the newest complete version,
-unions the incoming rows, keeps the latest copy of each post and writes the next
-version; the version becomes current once Spark's ``_SUCCESS`` marker is written.
-A merge that fails part-way leaves the previous version current, and re-running a
-merge with rows already applied changes nothing.
+The latest-copy store is partitioned by ``id_bucket``, a time bucket computed from
+the post id alone (post ids are snowflake ids, whose high bits are the creation
+time in milliseconds). Every copy of a post therefore lives in one bucket, and a
+batch of new posts touches only the few most recent buckets.
+
+A merge reads just the touched buckets of the current store, unions the incoming
+rows, keeps the latest copy of each post and writes those buckets as a new version
+folder (``v00000002/id_bucket=.../``). Readers take every bucket from the newest
+complete version (``_SUCCESS`` written) that holds it, so a merge costs in
+proportion to the buckets it touches, not to the whole store, and a merge that
+fails part-way leaves the previous versions in force. Re-running a merge with rows
+already applied changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from termstats.operators.archive import dedup_rows, latest_copies
+from termstats.operators.archive import ARCHIVE_COLUMNS, dedup_rows, latest_copies
+from termstats.plans import _sql as S
 from termstats.plans._common import output_dir
 from termstats.sinks import fs
 from termstats.sources.tables import read_posts
-from termstats.plans import _sql as S
+
+# Width of a store bucket in the id's time bits: one day of milliseconds.
+BUCKET_MILLIS = 86_400_000
+# Snowflake ids keep 22 low bits for worker and sequence numbers.
+SNOWFLAKE_TIME_SHIFT = 22
+
+
+def id_bucket(post_id: Column | str = "post_id") -> Column:
+    """The store bucket of a post id: its creation day as encoded in a snowflake id."""
+    col = F.col(post_id) if isinstance(post_id, str) else post_id
+    return F.floor(F.shiftright(col, SNOWFLAKE_TIME_SHIFT) / F.lit(BUCKET_MILLIS)).cast("bigint")
+
+
+def _complete_versions(spark: SparkSession, store: str) -> list[str]:
+    names = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
+    return [n for n in names if fs.exists(spark, f"{store.rstrip('/')}/{n}/_SUCCESS")]
 
 
-def _versions(spark: SparkSession, store: str) -> list[str]:
-    return [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
+def _bucket_owners(spark: SparkSession, store: str) -> dict[int, str]:
+    """For each bucket, the newest complete version holding it (from the folder names)."""
+    owners: dict[int, str] = {}
+    for name in _complete_versions(spark, store):
+        for part in fs.child_dirs(spark, f"{store.rstrip('/')}/{name}"):
+            if part.startswith("id_bucket="):
+                owners[int(part.split("=", 1)[1])] = name
+    return owners
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    """Path of the newest complete version of the store, or None for an empty store."""
-    for name in reversed(_versions(spark, store)):
-        path = f"{store.rstrip('/')}/{name}"
-        if fs.exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+def read_store(spark: SparkSession, store: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current contents of the store (optionally only some buckets)."""
+    owners = _bucket_owners(spark, store)
+    if buckets is not None:
+        owners = {b: v for b, v in owners.items() if b in set(buckets)}
+    paths = [f"{store.rstrip('/')}/{v}/id_bucket={b}" for b, v in sorted(owners.items())]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).select(*ARCHIVE_COLUMNS)
 
 
 def upsert_latest(incoming: DataFrame, store: str, key: str = "post_id") -> DataFrame:
-    """Merge ``incoming`` rows into the store at ``store``; return the new current version.
+    """Merge ``incoming`` archive rows into the store at ``store``; return the store's contents.
 
     A newer copy (greater received_at, then greater text) replaces the stored one;
     an older or equal copy changes nothing.
     """
     spark = incoming.sparkSession
-    current = current_version(spark, store)
-    merged = incoming if current is None else spark.read.parquet(current).unionByName(incoming)
-    latest = latest_copies(merged, key)
-    versions = _versions(spark, store)
+    rows = incoming.select(*ARCHIVE_COLUMNS)
+    # The touched buckets are a handful of day numbers, listed on the driver.
+    touched = [r[0] for r in rows.select(id_bucket(key)).distinct().collect()]
+    current = read_store(spark, store, touched)
+    merged = rows if current is None else current.unionByName(rows)
+    latest = latest_copies(merged, key).withColumn("id_bucket", id_bucket(key))
+    versions = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
     next_no = int(versions[-1][1:]) + 1 if versions else 1
     target = f"{store.rstrip('/')}/v{next_no:08d}"
-    latest.repartition(key).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    latest.repartition("id_bucket", key).write.mode("overwrite").partitionBy("id_bucket").parquet(target)
+    return read_store(spark, store)
 
 
 def latest_posts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

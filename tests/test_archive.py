@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from termstats.operators.archive import dedup_rows, latest_copies
-from termstats.plans.archive import current_version, upsert_latest
+from termstats.plans.archive import id_bucket, read_store, upsert_latest
 from termstats.sources.tables import POSTS_SCHEMA
 
 
@@ -27,14 +29,29 @@ def test_latest_copy_tie_rules(spark):
     assert _state(latest_copies(df)) == [(1, "b", 2), (2, "x", 5), (3, "z", 9)]
 
 
+# Snowflake-style ids made up for the test: two posts a day apart, one more on the second day.
+DAY = 86_400_000 << 22
+P1, P2, P3 = 5_000 * DAY + 1, 5_001 * DAY + 2, 5_001 * DAY + 3
+
+
 def test_upsert_replaces_only_with_newer_copies(spark, scratch):
     store = os.path.join(scratch, "store")
-    upsert_latest(_rows(spark, [(1, "a", 1), (2, "b", 1)]), store)
-    upsert_latest(_rows(spark, [(1, "new", 3), (2, "old", 0)]), store)
-    state = _state(spark.read.parquet(current_version(spark, store)))
-    assert state == [(1, "new", 3), (2, "b", 1)]
-    upsert_latest(_rows(spark, [(1, "new", 3), (2, "old", 0)]), store)
-    assert _state(spark.read.parquet(current_version(spark, store))) == state
+    upsert_latest(_rows(spark, [(P1, "a", 1), (P2, "b", 1)]), store)
+    upsert_latest(_rows(spark, [(P1, "new", 3), (P2, "old", 0)]), store)
+    state = _state(read_store(spark, store))
+    assert state == [(P1, "new", 3), (P2, "b", 1)]
+    upsert_latest(_rows(spark, [(P1, "new", 3), (P2, "old", 0)]), store)
+    assert _state(read_store(spark, store)) == state
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    store = os.path.join(scratch, "store")
+    upsert_latest(_rows(spark, [(P1, "a", 1), (P2, "b", 1)]), store)
+    upsert_latest(_rows(spark, [(P3, "c", 1)]), store)
+    newest = sorted(os.listdir(store))[-1]
+    assert [d for d in os.listdir(os.path.join(store, newest)) if d.startswith("id_bucket=")] == ["id_bucket=5001"]
+    assert _state(read_store(spark, store)) == [(P1, "a", 1), (P2, "b", 1), (P3, "c", 1)]
+    assert spark.range(1).select(id_bucket(F.lit(P3))).first()[0] == 5001
 
 
 def test_dedup_keeps_corrections(spark):
