@@ -3,10 +3,9 @@
 Tokens are the pieces of a text between runs of ASCII whitespace (space, tab, LF,
 VT, FF, CR). Nothing else splits: U+00A0, U+2028 and U+3000 stay inside tokens, and
 no case folding, punctuation stripping or Unicode normalisation is applied, so
-``#GER``, ``#ger`` and ``#GER,`` are three different terms.
+``#ABC``, ``#abc`` and ``#ABC,`` are three different terms.
 
-Edge cases follow the classic Java ``String.split`` behaviour the counts were first
-defined with:
+Edge cases:
 
 * a leading whitespace run yields one empty token, a trailing run yields none;
 * an empty text is a single empty token;
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 # The six ASCII whitespace characters that separate tokens.
 ASCII_WHITESPACE = " \t\n\u000b\u000c\r"
-# The same set as a Java regular expression matching one run of them.
+# The same set as a regular expression matching one run of them.
 _WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 

@@ -1,6 +1,6 @@
-"""DuckDB statements of the tokeniser and n-grams, used to build the jobs' reference SQL.
+"""DuckDB statements of the tokeniser and n-grams, used to state the jobs' results in SQL.
 
-The reference SQL of a job states its result independently of the Spark plan, over
+The SQL of a job states its result independently of the Spark plan, over
 the tables registered as views (``posts``, ``post_lines``, ``watch_terms``).
 """
 

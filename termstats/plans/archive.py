@@ -96,7 +96,7 @@ def dedup_post_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB over the tables as views) -------------------------------
+# The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 LATEST_POSTS_SQL = (
     "SELECT post_id, user_id, handle, text, lang, created_at, received_at, reply_to_id FROM posts "

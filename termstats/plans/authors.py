@@ -41,7 +41,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_report(read_posts(spark, base_dir, ["created_at", "received_at"], spread_out=False))
 
 
-# Reference SQL (DuckDB over the tables as views) -------------------------------
+# The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 COUNT_TERMS_SQL = "SELECT handle AS term, count(*) AS cnt FROM posts GROUP BY handle"
 UNIQUE_AUTHORS_SQL = "SELECT DISTINCT user_id FROM posts"

@@ -144,7 +144,7 @@ def frequent_phrase_mining(spark: SparkSession, base_dir: str, threshold: int =
     return frequent_phrases(_texts(spark, base_dir), threshold)
 
 
-# Reference SQL (DuckDB over the tables as views) -------------------------------
+# The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 EXTRACT_TEXT_SQL = "SELECT text FROM posts"
 SPLIT_WORDS_SQL = f"WITH {S.TOKENIZED}, {S.WORDS} SELECT term FROM words"

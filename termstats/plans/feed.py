@@ -92,7 +92,7 @@ def rejects_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the tables as views) -------------------------------
+# The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 SCAN_LINES_SQL = "SELECT line_id, value FROM post_lines"
 DUPLICATE_FEED_LINES_SQL = (

@@ -89,7 +89,7 @@ def phrase_matches_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.phrase_matches_normalized(word_counts(_texts(spark, base_dir)), read_watch_terms(spark, base_dir))
 
 
-# Reference SQL (DuckDB over the tables as views) -------------------------------
+# The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 READ_PHRASES_SQL = "SELECT entry_no, term FROM watch_terms"
 MATCH_PHRASES_SQL = f"WITH {S.TOKENIZED}, {S.WORDS}, {S.WORD_COUNTS}, {S.WATCH_HITS} SELECT term, cnt FROM hits"

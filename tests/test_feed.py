@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feed_reference import parse_line
+from feed_oracle import parse_line
 from termstats.plans import feed as feed_jobs
 from termstats.sources.feed import parse_feed, parse_posts, rejected_lines
 
@@ -61,7 +61,7 @@ def test_vectors(spark, vector_lines):
             assert posts.get(i) == want and i not in rejects, line
 
 
-def test_reference_reader_agrees_with_vectors():
+def test_plain_reader_agrees_with_vectors():
     for line, want in VECTORS:
         assert parse_line(line) == want, line
 
@@ -73,7 +73,7 @@ def test_rejects_keep_value_unchanged(spark, vector_lines):
 
 
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
-def test_whole_feed_against_reference_reader(spark, data_root, table):
+def test_whole_feed_against_plain_reader(spark, data_root, table):
     base = os.path.join(data_root, table)
     lines = spark.read.parquet(f"{base}/post_lines.parquet").select("line_id", "value")
     parsed = {r.line_id: (r.accepted, r.id, r.text) for r in parse_feed(lines).select("line_id", "accepted", "id", "text").collect()}

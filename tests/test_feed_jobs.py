@@ -6,8 +6,8 @@ import collections
 
 import pytest
 
-from feed_reference import parse_line
-from text_reference import ngrams, tokens
+from feed_oracle import parse_line
+from text_oracle import ngrams, tokens
 from termstats.operators.counts import filter_frequent, word_counts
 from termstats.plans import feed, outputs
 from termstats.plans.feed import feed_posts
@@ -15,18 +15,18 @@ from termstats.sources.tables import read_watch_terms
 
 
 @pytest.fixture(scope="module")
-def reference(spark, sf001):
+def plain(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/post_lines.parquet").collect()
     posts = [(r.line_id, r.file_name, parse_line(r.value), r.value) for r in lines]
     return posts
 
 
-def _accepted(reference):
-    return [p for _, _, p, _ in reference if p is not None]
+def _accepted(plain):
+    return [p for _, _, p, _ in plain if p is not None]
 
 
-def test_count_ids_and_extract(spark, sf001, reference):
-    accepted = _accepted(reference)
+def test_count_ids_and_extract(spark, sf001, plain):
+    accepted = _accepted(plain)
     assert feed.count_posts(spark, sf001).first().cnt == len(accepted)
     assert sorted(feed.extract_ids(spark, sf001).collect(), key=repr) == sorted(
         [(i,) for i, _ in accepted], key=repr
@@ -35,8 +35,8 @@ def test_count_ids_and_extract(spark, sf001, reference):
     assert got == collections.Counter(set(i for i, _ in accepted))
 
 
-def test_common_words_threshold(spark, sf001, reference):
-    counts = collections.Counter(t for _, text in _accepted(reference) for t in tokens(text))
+def test_common_words_threshold(spark, sf001, plain):
+    counts = collections.Counter(t for _, text in _accepted(plain) for t in tokens(text))
     got = {r.term: r.cnt for r in filter_frequent(word_counts(feed_posts(spark, sf001)), 100).collect()}
     assert got == {t: c for t, c in counts.items() if c > 100}
     assert {r.term: r.cnt for r in feed.common_words(spark, sf001).collect()} == {
@@ -44,9 +44,9 @@ def test_common_words_threshold(spark, sf001, reference):
     }
 
 
-def test_quality_by_file(spark, sf001, reference):
+def test_quality_by_file(spark, sf001, plain):
     want = collections.defaultdict(lambda: [0, 0, 0, 0])
-    for _, name, post, value in reference:
+    for _, name, post, value in plain:
         w = want[name]
         w[0] += 1
         w[1] += post is not None
@@ -56,8 +56,8 @@ def test_quality_by_file(spark, sf001, reference):
     assert got == dict(want)
 
 
-def test_full_report_sections(spark, sf001, reference):
-    accepted = _accepted(reference)
+def test_full_report_sections(spark, sf001, plain):
+    accepted = _accepted(plain)
     words = collections.Counter(t for _, text in accepted for t in tokens(text))
     grams = collections.Counter(g for _, text in accepted for g in ngrams(tokens(text), 5))
     watch = [r.term for r in read_watch_terms(spark, sf001).collect()]

@@ -6,7 +6,7 @@ import collections
 import random
 
 from termstats.operators.mining import frequent_phrases
-from text_reference import tokens
+from text_oracle import tokens
 
 
 def _brute_force(texts, threshold):
