@@ -6,6 +6,7 @@ from termstats.sources.feed import (
     parse_posts,
     rejected_lines,
 )
+from termstats.sources.files import read_feed_files, read_watch_list_file
 from termstats.sources.tables import (
     POSTS_SCHEMA,
     read_post_lines,
@@ -21,10 +22,12 @@ __all__ = [
     "REJECT_REASONS",
     "parse_feed",
     "parse_posts",
+    "read_feed_files",
     "read_post_lines",
     "read_posts",
     "read_table",
     "read_text_lines",
+    "read_watch_list_file",
     "read_watch_terms",
     "rejected_lines",
     "spread",
