@@ -41,13 +41,16 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster when its files cannot fill the cores.
 
-    With at least as many input files as cores the scan is already parallel and
-    ``df`` is returned unchanged (no file is inspected). With fewer files, their
-    sizes bound the number of row groups, hence of busy scan tasks; only when that
-    is below the core count is a round-robin exchange added.
+    A scan planned into several splits per core, or reading at least as many files
+    as there are cores, is already parallel and ``df`` is returned unchanged. With
+    fewer files, their sizes bound the number of row groups, hence of busy scan
+    tasks; only when that is below the core count is a round-robin exchange added.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
+    # A scan planned into many splits is large: leave it without listing its files.
+    if df.rdd.getNumPartitions() >= 4 * target:
+        return df
     files = df.inputFiles()
     if len(files) >= target:
         return df
