@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstats.functions.normalize import lenient_norm
-from termstats.functions.text import tokens
 from termstats.operators.counts import count_terms, split_words
 from termstats.operators.joins import bounded_broadcast
 
@@ -154,7 +153,6 @@ __all__ = [
     "phrase_daily_trend",
     "phrase_matches_normalized",
     "phrase_post_counts",
-    "tokens",
     "unmatched_phrases",
     "watch_list_duplicates",
     "watch_term_counts",

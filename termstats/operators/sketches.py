@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termstats.operators.counts import split_words
@@ -57,7 +57,7 @@ def count_min_shape(epsilon: float, delta: float) -> tuple[int, int]:
     return depth, width
 
 
-def _cells(term_col: str, depth: int, width: int) -> F.Column:
+def _cells(term_col: str, depth: int, width: int) -> Column:
     return F.array(
         *[
             F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.lit(i), F.col(term_col)), F.lit(width)).alias("bucket"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstats.functions.text import ngrams, tokens, utc_day
+from termstats.functions.text import tokens, utc_day
 
 
 def text_length_stats(posts: DataFrame, group_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -83,7 +83,6 @@ __all__ = [
     "corpus_totals",
     "distinct_posts_per_user",
     "late_arrival_report",
-    "ngrams",
     "posts_per_user",
     "text_length_stats",
 ]

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.operators.archive import ARCHIVE_COLUMNS, dedup_rows, latest_copies
-from termstats.plans import _sql as S
 from termstats.plans._common import output_dir
 from termstats.sinks import fs
 from termstats.sources.tables import read_posts

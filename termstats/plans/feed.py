@@ -12,7 +12,6 @@ from termstats.sources.feed import parse_feed
 from termstats.sources.feed import parse_posts as parse_feed_posts
 from termstats.sources.feed import rejected_lines as feed_rejects
 from termstats.sources.tables import read_post_lines
-from termstats.plans import _sql as S
 
 
 def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
