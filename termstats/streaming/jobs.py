@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termstats.functions.text import hour_start, is_hashtag, tokens
 from termstats.operators.counts import split_words
+from termstats.operators.joins import bounded_broadcast
 from termstats.operators.matching import match_phrases
 from termstats.operators.ranking import top_n
 from termstats.plans._common import input_key
@@ -83,33 +84,71 @@ def streamed_rejects(spark: SparkSession, out: str) -> DataFrame:
 # Running aggregates ----------------------------------------------------------------
 
 
-def _update_sink(out: str, keys: Sequence[str], after: Callable[[SparkSession], None] | None = None):
-    """foreachBatch function storing a batch's updated rows under ``out/updates/batch=<id>``."""
+# Every this many micro-batches the update sink folds all updates into a snapshot.
+COMPACT_EVERY = 50
+
+
+def _update_sink(
+    out: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    after: Callable[[SparkSession], None] | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
+    """foreachBatch function storing a batch's updated rows under ``out/updates/batch=<id>``.
+
+    A replayed batch rewrites its own folder, so the sink is idempotent. Every
+    ``compact_every`` batches the current table is saved as
+    ``out/snapshots/upto=<id>``, so readers need only the latest snapshot and the
+    batches after it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id:012d}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            current_table(spark, out, keys, values, None).write.mode("overwrite").parquet(
+                f"{out}/snapshots/upto={batch_id:012d}"
+            )
         if after is not None:
             after(batch.sparkSession)
 
     return write
 
 
+def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
+    names = [d for d in fs.child_dirs(spark, f"{out}/snapshots") if d.startswith("upto=")]
+    done = [int(d.split("=", 1)[1]) for d in names if fs.exists(spark, f"{out}/snapshots/{d}/_SUCCESS")]
+    return max(done) if done else None
+
+
 def current_table(
-    spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str], empty_schema: str
+    spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str], empty_schema: str | None
 ) -> DataFrame:
-    """The current value of each key: its row from the latest batch that updated it."""
+    """The current value of each key: its row from the latest batch that updated it.
+
+    Reads the latest complete snapshot and only the update batches after it
+    (partition pruning on ``batch``).
+    """
     path = f"{out}/updates"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], empty_schema)
     updates = spark.read.parquet(path)
+    upto = _latest_snapshot(spark, out)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{out}/snapshots/upto={upto:012d}").withColumn("batch", F.lit(upto))
+        updates = updates.where(F.col("batch") > F.lit(upto)).unionByName(snapshot.select(*updates.columns))
     latest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def start_word_counts(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_word_counts(
+    posts: DataFrame, out: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Running occurrences of each token, updated as posts arrive."""
     counts = split_words(posts.select("text")).groupBy("term").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, ["term"]))
+    sink = _update_sink(out, ["term"], ["cnt"], compact_every=compact_every)
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
     return _run(writer, checkpoint, available_now)
 
 
@@ -121,7 +160,7 @@ def start_hourly_hashtags(posts: DataFrame, out: str, checkpoint: str, available
     """
     rows = posts.select(hour_start("created_at").alias("window_start"), F.explode(tokens("text")).alias("term"))
     counts = rows.where(is_hashtag("term")).groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, ["window_start", "term"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, ["window_start", "term"], ["cnt"]))
     return _run(writer, checkpoint, available_now)
 
 
@@ -131,11 +170,12 @@ def start_top_phrases(
     """Running counts of watch-listed tokens, with the top ``n`` entries re-ranked after every batch.
 
     Tokens are cut to watch-listed terms by a stream-static semi-join against the
-    (small, broadcast) distinct entries, so the state holds one count per watch term.
+    distinct entries (broadcast once counted small), so the state holds one count per
+    watch term.
     After each batch the ranking is recomputed from the current counts and written
     to ``out/ranking`` (replacing the previous one).
     """
-    distinct_terms = F.broadcast(watch_terms.select("term").distinct())
+    distinct_terms = bounded_broadcast(watch_terms.select("term").distinct())
     words = split_words(posts.select("text")).join(distinct_terms, "term", "left_semi")
     counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("cnt"))
 
@@ -144,7 +184,7 @@ def start_top_phrases(
         ranked = top_n(match_phrases(current, watch_terms).select("term", "cnt"), n)
         ranked.write.mode("overwrite").parquet(f"{out}/ranking")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, ["term"], after=rerank))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, ["term"], ["cnt"], after=rerank))
     return _run(writer, checkpoint, available_now)
 
 
