@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstats.functions.normalize import lenient_norm
@@ -82,21 +82,31 @@ def unmatched_phrases(posts: DataFrame, watch_terms: DataFrame, text_col: str =
 
 
 def phrase_daily_trend(posts: DataFrame, watch_terms: DataFrame, day_col: str = "day", text_col: str = "text") -> DataFrame:
-    """Per watch term and day it occurs: ``cnt``, ``prev_cnt`` (calendar day before, 0 if none) and ``change``.
+    """Per watch term and day it occurs: ``cnt``, ``prev_cnt`` (calendar day before, 0 if none) and ``change``."""
+    return daily_trend(watch_term_counts(posts, watch_terms, text_col, by=[day_col]), day_col)
+
+
+def phrase_first_seen(posts: DataFrame, watch_terms: DataFrame, time_col: str = "created_at", text_col: str = "text") -> DataFrame:
+    """Per distinct watch term that occurs: first and last use time and total occurrences."""
+    hits = watch_tokens(posts, watch_terms, text_col, keep=[time_col])
+    return hits.groupBy("term").agg(
+        F.min(time_col).alias("first_at"), F.max(time_col).alias("last_at"), F.count(F.lit(1)).alias("cnt")
+    )
+
+
+def daily_trend(daily: DataFrame, day_col: str = "day") -> DataFrame:
+    """Add ``prev_cnt`` (the count on the calendar day before, 0 if none) and ``change`` to ``term, day, cnt`` rows.
 
     The previous day is found with ``lag`` over each term's days; a term's window
     holds one row per day, so it stays small however often the term is used.
     """
-    from pyspark.sql import Window
-
-    daily = watch_term_counts(posts, watch_terms, text_col, by=[day_col])
     w = Window.partitionBy("term").orderBy(day_col)
     prev_day = F.lag(day_col).over(w)
     prev_cnt = F.lag("cnt").over(w)
     prev = F.when(F.date_diff(F.col(day_col), prev_day) == 1, prev_cnt).otherwise(F.lit(0)).cast("bigint")
-    return daily.select(
-        "term", day_col, "cnt", prev.alias("prev_cnt")
-    ).withColumn("change", F.col("cnt") - F.col("prev_cnt"))
+    return daily.select("term", day_col, "cnt", prev.alias("prev_cnt")).withColumn(
+        "change", F.col("cnt") - F.col("prev_cnt")
+    )
 
 
 def phrase_cooccurrence(
@@ -150,7 +160,9 @@ __all__ = [
     "distinct_watch_terms",
     "match_phrases",
     "phrase_cooccurrence",
+    "daily_trend",
     "phrase_daily_trend",
+    "phrase_first_seen",
     "phrase_matches_normalized",
     "phrase_post_counts",
     "unmatched_phrases",

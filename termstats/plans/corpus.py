@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termstats.functions.text import hour_start, utc_day
 from termstats.operators import counts as C
 from termstats.operators.archive import latest_copies
+from termstats.operators.matching import daily_trend
 from termstats.operators.mining import frequent_phrases
 from termstats.operators.ranking import top_n as take_top
 from termstats.operators.ranking import top_n_per_group
@@ -122,6 +123,11 @@ def top_hashtags_per_day(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
     return top_n_per_group(C.hashtag_counts(_with_day(spark, base_dir), by=["day"]), ["day"], n)
 
 
+def hashtag_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hashtag and UTC day it is used: ``cnt``, the previous calendar day's ``prev_cnt`` and ``change``."""
+    return daily_trend(C.hashtag_counts(_with_day(spark, base_dir), by=["day"]))
+
+
 def term_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each word, the number of distinct post_ids using it."""
     return C.term_document_frequency(_texts(spark, base_dir, "post_id"))
@@ -227,3 +233,9 @@ WORD_COUNTS_LATEST_POSTS_SQL = (
     "(PARTITION BY post_id ORDER BY received_at DESC, text DESC NULLS LAST) = 1), "
     f"tk AS (SELECT {S.TOKENS} AS tokens FROM latest), {S.WORDS}, {S.WORD_COUNTS} SELECT term, cnt FROM wc"
 )
+HASHTAG_DAILY_TREND_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_day('created_at')} AS day, unnest(tokens) AS term FROM tk), "
+    "c AS (SELECT term, day, count(*) AS cnt FROM w WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY term, day) "
+    "SELECT a.term, a.day, a.cnt, coalesce(b.cnt, 0) AS prev_cnt, a.cnt - coalesce(b.cnt, 0) AS change "
+    "FROM c a LEFT JOIN c b ON a.term = b.term AND b.day = a.day - 1"
+)

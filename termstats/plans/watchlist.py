@@ -79,6 +79,11 @@ def phrase_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.phrase_daily_trend(posts, read_watch_terms(spark, base_dir))
 
 
+def phrase_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per watch term that occurs: when it was first and last used, and how often: ``term, first_at, last_at, cnt``."""
+    return M.phrase_first_seen(_texts(spark, base_dir, "created_at"), read_watch_terms(spark, base_dir))
+
+
 def phrase_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts mentioning each pair of watch terms together: ``term_a, term_b, posts``."""
     return M.phrase_cooccurrence(_texts(spark, base_dir, "post_id"), read_watch_terms(spark, base_dir))
@@ -147,3 +152,8 @@ PHRASE_MATCHES_NORMALIZED_SQL = (
     "SELECT e.entry_no, e.term, CAST(coalesce(n.cnt, 0) AS BIGINT) AS cnt FROM e LEFT JOIN n ON e.norm = n.norm "
     "WHERE e.norm <> ''"
 )
+PHRASE_FIRST_SEEN_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT created_at, unnest(tokens) AS term FROM tk) "
+    "SELECT term, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS cnt FROM w "
+    "WHERE term IN (SELECT term FROM watch_terms) GROUP BY term"
+)
