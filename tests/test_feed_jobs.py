@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import pytest
 
@@ -14,9 +15,14 @@ from termstats.plans.feed import feed_posts
 from termstats.sources.tables import read_watch_terms
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def plain(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/post_lines.parquet").collect()
+def plain(spark, tables):
+    lines = spark.read.parquet(f"{tables}/post_lines.parquet").collect()
     posts = [(r.line_id, r.file_name, parse_line(r.value), r.value) for r in lines]
     return posts
 
@@ -25,26 +31,26 @@ def _accepted(plain):
     return [p for _, _, p, _ in plain if p is not None]
 
 
-def test_count_ids_and_extract(spark, sf001, plain):
+def test_count_ids_and_extract(spark, tables, plain):
     accepted = _accepted(plain)
-    assert feed.count_posts(spark, sf001).first().cnt == len(accepted)
-    assert sorted(feed.extract_ids(spark, sf001).collect(), key=repr) == sorted(
+    assert feed.count_posts(spark, tables).first().cnt == len(accepted)
+    assert sorted(feed.extract_ids(spark, tables).collect(), key=repr) == sorted(
         [(i,) for i, _ in accepted], key=repr
     )
-    got = collections.Counter(r.id for r in feed.unique_ids(spark, sf001).collect())
+    got = collections.Counter(r.id for r in feed.unique_ids(spark, tables).collect())
     assert got == collections.Counter(set(i for i, _ in accepted))
 
 
-def test_common_words_threshold(spark, sf001, plain):
+def test_common_words_threshold(spark, tables, plain):
     counts = collections.Counter(t for _, text in _accepted(plain) for t in tokens(text))
-    got = {r.term: r.cnt for r in filter_frequent(word_counts(feed_posts(spark, sf001)), 100).collect()}
+    got = {r.term: r.cnt for r in filter_frequent(word_counts(feed_posts(spark, tables)), 100).collect()}
     assert got == {t: c for t, c in counts.items() if c > 100}
-    assert {r.term: r.cnt for r in feed.common_words(spark, sf001).collect()} == {
+    assert {r.term: r.cnt for r in feed.common_words(spark, tables).collect()} == {
         t: c for t, c in counts.items() if c > 1000
     }
 
 
-def test_quality_by_file(spark, sf001, plain):
+def test_quality_by_file(spark, tables, plain):
     want = collections.defaultdict(lambda: [0, 0, 0, 0])
     for _, name, post, value in plain:
         w = want[name]
@@ -52,18 +58,18 @@ def test_quality_by_file(spark, sf001, plain):
         w[1] += post is not None
         w[2] += post is None
         w[3] += value.strip(" \t\n\x0b\x0c\r") == ""
-    got = {r.file_name: [r.lines, r.posts, r.rejected, r.blank] for r in feed.feed_quality_by_file(spark, sf001).collect()}
+    got = {r.file_name: [r.lines, r.posts, r.rejected, r.blank] for r in feed.feed_quality_by_file(spark, tables).collect()}
     assert got == dict(want)
 
 
-def test_full_report_sections(spark, sf001, plain):
+def test_full_report_sections(spark, tables, plain):
     accepted = _accepted(plain)
     words = collections.Counter(t for _, text in accepted for t in tokens(text))
     grams = collections.Counter(g for _, text in accepted for g in ngrams(tokens(text), 5))
-    watch = [r.term for r in read_watch_terms(spark, sf001).collect()]
+    watch = [r.term for r in read_watch_terms(spark, tables).collect()]
     hits = sorted(((t, words[t]) for t in watch if t in words), key=lambda x: (-x[1], x[0].encode("utf-8")))[:10]
     got = collections.defaultdict(list)
-    for r in outputs.full_report(spark, sf001).collect():
+    for r in outputs.full_report(spark, tables).collect():
         got[r.section].append((r.term, r.cnt))
     assert got["posts"] == [(None, len(accepted))]
     assert collections.Counter(got["ids"]) == collections.Counter((i, None) for i in set(i for i, _ in accepted))
