@@ -21,6 +21,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it is proven small, else ``df`` for a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` if it is proven small, else ``df`` for a shuffle join.
+
+    ``bounded_by`` may name a DataFrame with at least as many rows as ``df`` (the
+    table ``df`` is a projection or de-duplication of), whose count is cheaper: a
+    plain table scan is counted from file metadata, with no shuffle.
+    """
+    return F.broadcast(df) if fits_broadcast(bounded_by if bounded_by is not None else df, max_rows) else df

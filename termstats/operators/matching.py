@@ -32,7 +32,8 @@ def watch_tokens(
 ) -> DataFrame:
     """Token occurrences (with ``keep`` columns) whose token equals some watch entry."""
     words = split_words(posts, text_col, keep=keep)
-    return words.join(bounded_broadcast(distinct_watch_terms(watch_terms)), "term", "left_semi")
+    terms = bounded_broadcast(distinct_watch_terms(watch_terms), bounded_by=watch_terms)
+    return words.join(terms, "term", "left_semi")
 
 
 def watch_term_counts(
@@ -50,7 +51,7 @@ def match_phrases(counts: DataFrame, watch_terms: DataFrame, by: Sequence[str] =
     ``list_name``) are carried along when present.
     """
     entries = watch_terms.select(*[c for c in ("entry_no", "list_name", "term") if c in watch_terms.columns])
-    return counts.join(bounded_broadcast(entries), "term", "inner").select(*by, *[c for c in entries.columns if c != "term"], "term", "cnt")
+    return counts.join(bounded_broadcast(entries, bounded_by=watch_terms), "term", "inner").select(*by, *[c for c in entries.columns if c != "term"], "term", "cnt")
 
 
 def watch_list_duplicates(watch_terms: DataFrame) -> DataFrame:

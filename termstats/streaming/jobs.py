@@ -175,7 +175,7 @@ def start_top_phrases(
     After each batch the ranking is recomputed from the current counts and written
     to ``out/ranking`` (replacing the previous one).
     """
-    distinct_terms = bounded_broadcast(watch_terms.select("term").distinct())
+    distinct_terms = bounded_broadcast(watch_terms.select("term").distinct(), bounded_by=watch_terms)
     words = split_words(posts.select("text")).join(distinct_terms, "term", "left_semi")
     counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("cnt"))
 

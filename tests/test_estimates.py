@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,29 +14,34 @@ from termstats.plans import estimates
 from termstats.sources.tables import read_posts, read_watch_terms
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def exact_counts(spark, sf001):
-    return {r.term: r.cnt for r in word_counts(read_posts(spark, sf001, ["text"])).collect()}
+def exact_counts(spark, tables):
+    return {r.term: r.cnt for r in word_counts(read_posts(spark, tables, ["text"])).collect()}
 
 
-def test_unique_authors_within_five_percent(spark, sf001):
-    est = estimates.approx_unique_authors(spark, sf001).first().users
-    exact = read_posts(spark, sf001, ["user_id"]).where(F.col("user_id").isNotNull()).distinct().count()
+def test_unique_authors_within_five_percent(spark, tables):
+    est = estimates.approx_unique_authors(spark, tables).first().users
+    exact = read_posts(spark, tables, ["user_id"]).where(F.col("user_id").isNotNull()).distinct().count()
     assert abs(est - exact) <= 0.05 * exact
 
 
-def test_distinct_terms_per_day_within_five_percent(spark, sf001):
-    est = {r.day: r.terms for r in estimates.approx_distinct_terms_per_day(spark, sf001).collect()}
-    posts = read_posts(spark, sf001, ["text", "created_at"]).select("text", utc_day("created_at").alias("day"))
+def test_distinct_terms_per_day_within_five_percent(spark, tables):
+    est = {r.day: r.terms for r in estimates.approx_distinct_terms_per_day(spark, tables).collect()}
+    posts = read_posts(spark, tables, ["text", "created_at"]).select("text", utc_day("created_at").alias("day"))
     exact = {r.day: r.n for r in split_words(posts, keep=["day"]).groupBy("day").agg(F.countDistinct("term").alias("n")).collect()}
     assert est.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(est[day] - n) <= 0.05 * n, day
 
 
-def test_heavy_hitters_bounds(spark, sf001, exact_counts):
+def test_heavy_hitters_bounds(spark, tables, exact_counts):
     total = sum(exact_counts.values())
-    got = {r.term: r.est_cnt for r in estimates.approx_top_words(spark, sf001).collect()}
+    got = {r.term: r.est_cnt for r in estimates.approx_top_words(spark, tables).collect()}
     for term, c in exact_counts.items():
         if c >= 0.001 * total:
             assert term in got, term
@@ -45,10 +51,10 @@ def test_heavy_hitters_bounds(spark, sf001, exact_counts):
         assert abs(est - exact_counts[term]) <= 0.0005 * total, term
 
 
-def test_count_min_never_undercounts(spark, sf001, exact_counts):
+def test_count_min_never_undercounts(spark, tables, exact_counts):
     total = sum(exact_counts.values())
-    rows = estimates.approx_word_counts(spark, sf001).collect()
-    assert len(rows) == read_watch_terms(spark, sf001).count()
+    rows = estimates.approx_word_counts(spark, tables).collect()
+    assert len(rows) == read_watch_terms(spark, tables).count()
     close = 0
     for r in rows:
         c = exact_counts.get(r.term, 0)
@@ -57,9 +63,9 @@ def test_count_min_never_undercounts(spark, sf001, exact_counts):
     assert close >= 0.99 * len(rows)
 
 
-def test_length_quantiles_rank_error(spark, sf001):
-    got = {r.lang: r for r in estimates.approx_length_quantiles(spark, sf001).collect()}
-    posts = read_posts(spark, sf001, ["text", "lang"]).where(F.col("text").isNotNull())
+def test_length_quantiles_rank_error(spark, tables):
+    got = {r.lang: r for r in estimates.approx_length_quantiles(spark, tables).collect()}
+    posts = read_posts(spark, tables, ["text", "lang"]).where(F.col("text").isNotNull())
     lengths: dict = {}
     for r in posts.select("lang", token_count("text").alias("n")).collect():
         lengths.setdefault(r.lang, []).append(r.n)
@@ -73,8 +79,8 @@ def test_length_quantiles_rank_error(spark, sf001):
             assert ranks and any(abs(rank - q * m) <= max(0.01 * m, 1) for rank in ranks), (lang, name)
 
 
-def test_sampled_counts_are_scaled_sample_counts(spark, sf001, exact_counts):
-    rows = estimates.sampled_word_counts(spark, sf001, seed=7).collect()
+def test_sampled_counts_are_scaled_sample_counts(spark, tables, exact_counts):
+    rows = estimates.sampled_word_counts(spark, tables, seed=7).collect()
     assert rows
     for r in rows:
         assert r.est_cnt % 100 == 0 and r.term in exact_counts
