@@ -21,6 +21,15 @@ def split_words(posts: DataFrame, text_col: str = "text", keep: Sequence[str] =
     return posts.select(*keep, F.explode(tokens(text_col)).alias("term"))
 
 
+def distinct_words(posts: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct token of each row: ``term`` plus any ``keep`` columns.
+
+    De-duplicating inside the row, before the explode, means a word used many
+    times in one text produces one row, not one per use.
+    """
+    return posts.select(*keep, F.explode(F.array_distinct(tokens(text_col))).alias("term"))
+
+
 def ngram_rows(posts: DataFrame, n: int, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per n-gram occurrence: ``term`` plus any ``keep`` columns.
 
@@ -74,5 +83,5 @@ def term_document_frequency(
     The (document, term) pairs are de-duplicated first, keyed on both columns, so
     a term used by a large share of documents is still spread over many tasks.
     """
-    pairs = split_words(posts, text_col, keep=[doc_col]).distinct()
+    pairs = distinct_words(posts, text_col, keep=[doc_col]).distinct()
     return pairs.groupBy("term").agg(F.count(F.lit(1)).alias("posts"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstats.functions.normalize import lenient_norm
-from termstats.operators.counts import count_terms, split_words
+from termstats.operators.counts import count_terms, distinct_words, split_words
 from termstats.operators.joins import bounded_broadcast
 
 
@@ -28,10 +28,17 @@ def distinct_watch_terms(watch_terms: DataFrame) -> DataFrame:
 
 
 def watch_tokens(
-    posts: DataFrame, watch_terms: DataFrame, text_col: str = "text", keep: Sequence[str] = ()
+    posts: DataFrame,
+    watch_terms: DataFrame,
+    text_col: str = "text",
+    keep: Sequence[str] = (),
+    once_per_row: bool = False,
 ) -> DataFrame:
-    """Token occurrences (with ``keep`` columns) whose token equals some watch entry."""
-    words = split_words(posts, text_col, keep=keep)
+    """Token occurrences (with ``keep`` columns) whose token equals some watch entry.
+
+    With ``once_per_row`` each distinct token of a row appears once.
+    """
+    words = (distinct_words if once_per_row else split_words)(posts, text_col, keep=keep)
     terms = bounded_broadcast(distinct_watch_terms(watch_terms), bounded_by=watch_terms)
     return words.join(terms, "term", "left_semi")
 
@@ -67,7 +74,7 @@ def phrase_post_counts(
     posts: DataFrame, watch_terms: DataFrame, doc_col: str = "post_id", text_col: str = "text"
 ) -> DataFrame:
     """Per distinct watch term, the number of distinct documents using it (0 if none)."""
-    pairs = watch_tokens(posts, watch_terms, text_col, keep=[doc_col]).distinct()
+    pairs = watch_tokens(posts, watch_terms, text_col, keep=[doc_col], once_per_row=True).distinct()
     per_term = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("posts"))
     return (
         distinct_watch_terms(watch_terms)
@@ -78,7 +85,7 @@ def phrase_post_counts(
 
 def unmatched_phrases(posts: DataFrame, watch_terms: DataFrame, text_col: str = "text") -> DataFrame:
     """Watch entries equal to no token of any text: ``entry_no, list_name, term``."""
-    seen = watch_tokens(posts, watch_terms, text_col).select("term").distinct()
+    seen = watch_tokens(posts, watch_terms, text_col, once_per_row=True).select("term").distinct()
     return watch_terms.join(seen, "term", "left_anti").select("entry_no", "list_name", "term")
 
 
@@ -120,7 +127,7 @@ def phrase_cooccurrence(
     counted per pair with a partial aggregate.
     """
     rows = posts.select(doc_col, text_col).withColumn("_row", F.monotonically_increasing_id())
-    hits = watch_tokens(rows, watch_terms, text_col, keep=["_row", doc_col])
+    hits = watch_tokens(rows, watch_terms, text_col, keep=["_row", doc_col], once_per_row=True)
     per_row = (
         hits.groupBy("_row", doc_col)
         .agg(F.array_sort(F.collect_set("term")).alias("m"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termstats.functions.text import token_count, utc_day
 from termstats.operators import sketches as S
-from termstats.operators.counts import split_words
+from termstats.operators.counts import distinct_words, split_words
 from termstats.sources.tables import read_posts, read_watch_terms
 
 
@@ -19,7 +19,7 @@ def approx_unique_authors(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_terms_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct tokens per UTC day of writing."""
     posts = read_posts(spark, base_dir, ["text", "created_at"]).select("text", utc_day("created_at").alias("day"))
-    return S.approx_distinct(split_words(posts, keep=["day"]), "term", by=["day"], alias="terms")
+    return S.approx_distinct(distinct_words(posts, keep=["day"]), "term", by=["day"], alias="terms")
 
 
 def approx_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
