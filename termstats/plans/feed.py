@@ -11,6 +11,7 @@ from termstats.operators.counts import filter_frequent, word_counts
 from termstats.sources.feed import parse_feed
 from termstats.sources.feed import parse_posts as parse_feed_posts
 from termstats.sources.feed import rejected_lines as feed_rejects
+from termstats.plans._common import output_dir
 from termstats.sources.tables import read_post_lines
 
 
@@ -30,8 +31,14 @@ def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every feed line that is not a post, with its line_id and value unchanged."""
-    return feed_rejects(read_post_lines(spark, base_dir, ["line_id", "value"]))
+    """Every feed line that is not a post, with its line_id and value unchanged.
+
+    The lines are written as a quarantine table (Parquet, replacing the last run)
+    and read back.
+    """
+    path = output_dir(spark, "quarantine", base_dir)
+    feed_rejects(read_post_lines(spark, base_dir, ["line_id", "value"])).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def extract_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from termstats.operators import matching as M
 from termstats.operators.counts import word_counts
 from termstats.operators.ranking import sort_by_count as rank_all
 from termstats.operators.ranking import top_n, top_n_per_group
+from termstats.plans._common import output_dir
+from termstats.sinks.files import read_ranked, write_ranked
 from termstats.sources.tables import read_posts, read_watch_terms
 from termstats.plans import _sql as S
 
@@ -39,11 +41,18 @@ def sort_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_all(match_phrases(spark, base_dir))
 
 
-def top_phrases(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    """The ten most frequent watch entries: ``rank, term, cnt``."""
+def top_phrase_ranking(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ten most frequent watch entries: ``rank, term, cnt`` (computed, not written)."""
     return top_n(match_phrases(spark, base_dir), n)
 
 
+def top_phrases(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ten most frequent watch entries, written as one ordered CSV file and read back: ``rank, term, cnt``."""
+    path = output_dir(spark, "top_phrases", base_dir)
+    write_ranked(top_phrase_ranking(spark, base_dir, n), path)
+    return read_ranked(spark, path)
+
+
 def top_phrases_per_list(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ten most frequent entries of each watch-list: ``list_name, rank, term, cnt``."""
     per_list = matched_entries(spark, base_dir).select("list_name", "term", "cnt")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from termstats.plans import corpus, feed, watchlist
+from termstats.sources.feed import rejected_lines as feed_rejects
+from termstats.sources.tables import read_post_lines
 
 
 def _physical(df) -> str:
@@ -24,11 +26,11 @@ def test_word_counts_reads_only_text_and_stays_in_the_jvm(spark, sf001):
 
 def test_feed_parsed_once(spark, sf001):
     assert _optimized(feed.parse_posts(spark, sf001)).count("from_json(") == 1
-    assert _optimized(feed.rejected_lines(spark, sf001)).count("from_json(") == 1
+    assert _optimized(feed_rejects(read_post_lines(spark, sf001, ["line_id", "value"]))).count("from_json(") == 1
 
 
 def test_watch_list_is_broadcast_and_top_is_bounded(spark, sf001):
-    df = watchlist.top_phrases(spark, sf001)
+    df = watchlist.top_phrase_ranking(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
