@@ -57,8 +57,10 @@ def match_phrases(counts: DataFrame, watch_terms: DataFrame, by: Sequence[str] =
     an entry listed twice gives two rows. Extra watch columns (``entry_no``,
     ``list_name``) are carried along when present.
     """
-    entries = watch_terms.select(*[c for c in ("entry_no", "list_name", "term") if c in watch_terms.columns])
-    return counts.join(bounded_broadcast(entries, bounded_by=watch_terms), "term", "inner").select(*by, *[c for c in entries.columns if c != "term"], "term", "cnt")
+    carried = [c for c in ("entry_no", "list_name") if c in watch_terms.columns]
+    entries = watch_terms.select(*carried, "term")
+    matched = counts.join(bounded_broadcast(entries, bounded_by=watch_terms), "term", "inner")
+    return matched.select(*by, *carried, "term", "cnt")
 
 
 def watch_list_duplicates(watch_terms: DataFrame) -> DataFrame:
