@@ -34,3 +34,18 @@ def test_leading_empty_token_gives_same_string_under_two_lengths(spark):
     df = spark.createDataFrame([(" a",)] * 3 + [("a",)] * 2, "text STRING")
     got = sorted((r.n, r.term, r.cnt) for r in frequent_phrases(df, 2).collect())
     assert got == [(1, "", 3), (1, "a", 5), (2, "a", 3)]
+
+
+def test_archive_phrases_match_plain_counts(spark, sf001):
+    import collections
+
+    from text_oracle import ngrams
+
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/posts.parquet").select("text").collect()]
+    got = {(r.n, r.term): r.cnt for r in frequent_phrases(spark.read.parquet(f"{sf001}/posts.parquet"), 100).collect()}
+    top = max(n for n, _ in got)
+    want = {}
+    for n in range(1, top + 2):
+        counts = collections.Counter(g for t in texts for g in ngrams(tokens(t), n))
+        want.update({(n, g): c for g, c in counts.items() if c > 100})
+    assert got == want
