@@ -1,9 +1,13 @@
 """Session settings the jobs rely on.
 
-Jobs that cut lineage or keep streaming state write under the folder named by
-``spark.checkpoint.dir``, which on a cluster is shared storage every executor can
-reach. It is read from the session; only when it is unset (a local run) is a fresh
-local folder created for it.
+Jobs that cut lineage, keep streaming state or write their own outputs do so under
+the folder named by ``spark.checkpoint.dir``, which on a cluster is shared storage
+every executor can reach. It is read from the session; only when it is unset (a
+local run) is a fresh local folder created for it.
+
+Job outputs, ledgers and streaming checkpoints live directly under that folder,
+so a later session configured with the same folder resumes them. Spark's own RDD
+checkpoints go to the per-application sub-folder Spark creates there.
 """
 
 from __future__ import annotations
@@ -16,23 +20,34 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _configured(spark: SparkSession) -> str | None:
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return value or None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only if none is set."""
+    """The context's checkpoint folder, set from the session's setting or, if none, a new local folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="termstats-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_configured(spark) or tempfile.mkdtemp(prefix="termstats-checkpoint-"))
+    return sc.getCheckpointDir()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The stable shared folder: ``spark.checkpoint.dir`` itself, else the folder holding the checkpoints."""
+    configured = _configured(spark)
+    if configured:
+        return configured
+    current = ensure_checkpoint_dir(spark)
+    return current.rstrip("/").rsplit("/", 1)[0]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder for a job's own outputs and state."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, "termstats", *parts) if "://" not in base else "/".join([base.rstrip("/"), "termstats", *parts])
+    """A path under the shared folder for a job's own outputs and state."""
+    base = shared_root(spark)
+    if "://" in base or base.startswith("file:"):
+        return "/".join([base.rstrip("/"), "termstats", *parts])
+    return os.path.join(base, "termstats", *parts)
 
 
 def local_session(app_name: str = "termstats", cores: int | str = "*", shuffle_partitions: int | None = None) -> SparkSession:
