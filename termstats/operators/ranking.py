@@ -27,14 +27,26 @@ def by_count(cnt_col: str = "cnt", term_col: str = "term") -> list[Column]:
     return [F.col(cnt_col).desc(), F.col(term_col).asc()]
 
 
-def sort_by_count(counts: DataFrame, cnt_col: str = "cnt", term_col: str = "term") -> DataFrame:
-    """All rows with ``rank`` = 1-based position by count descending, then term.
+def global_rank(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """All rows with ``rank`` = 1-based position in ``order_by`` order, computed without one big task.
 
-    The ranking is a global order, so it runs as one sorted partition; use it for
-    watch-list-sized inputs, and ``top_n`` when only the head is wanted.
+    Rows are range-partitioned on the order (equal keys share a partition), numbered
+    inside each partition, and shifted by the number of rows in the partitions
+    before it; those per-partition sizes are one row per partition.
     """
-    w = Window.orderBy(*by_count(cnt_col, term_col))
-    return counts.select(F.row_number().over(w).alias("rank"), *counts.columns)
+    order = _order(order_by)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    rank = (F.col("_offset") + F.col("_local")).cast("int").alias("rank")
+    return local.join(F.broadcast(offsets), "_part").select(rank, *df.columns)
+
+
+def sort_by_count(counts: DataFrame, cnt_col: str = "cnt", term_col: str = "term") -> DataFrame:
+    """All rows with ``rank`` = 1-based position by count descending, then term."""
+    return global_rank(counts, by_count(cnt_col, term_col))
 
 
 def top_n(

@@ -104,3 +104,16 @@ def test_daily_trend_uses_calendar_day(spark):
     watch = spark.createDataFrame([(1, "t", "#Red"), (2, "t", "#Red")], "entry_no BIGINT, list_name STRING, term STRING")
     got = sorted((str(r.day), r.cnt, r.prev_cnt, r.change) for r in M.phrase_daily_trend(posts, watch).collect())
     assert got == [("2026-06-11", 2, 0, 2), ("2026-06-12", 1, 2, -1), ("2026-06-14", 1, 0, 1)]
+
+
+def test_global_rank_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from termstats.operators.ranking import global_rank
+
+    rows = [(f"t{i % 37}", (i * 7919) % 101) for i in range(2000)]
+    df = spark.createDataFrame(rows, "term STRING, cnt BIGINT").repartition(9)
+    got = [tuple(r) for r in global_rank(df, [F.col("cnt").desc(), F.col("term").asc()]).orderBy("rank").collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [r[0] for r in got] == list(range(1, len(rows) + 1))
+    assert [(t, c) for _, t, c in got] == want
