@@ -87,6 +87,8 @@ class _Reader:
             self.i += 1
         if not self.peek().isdigit():
             raise Reject("bad number")
+        if self.peek() == "0" and self.s[self.i + 1 : self.i + 2].isdigit():
+            raise Reject("leading zero")
         while self.peek().isdigit():
             self.i += 1
         is_int = True

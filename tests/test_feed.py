@@ -43,6 +43,10 @@ VECTORS = [
     ("{id:u6,text:bare}", None),
     ("\u0000\u0000\u0000", None),
     ("123", None),
+    ('{"id":NaN,"text":"x"}', None),
+    ('{"id":1,"text":Infinity}', None),
+    ('{"id":012,"text":"x"}', None),
+    ('{"id":0,"text":"zero"}', ("0", "zero")),
 ]
 
 
