@@ -78,7 +78,9 @@ def upsert_latest(incoming: DataFrame, store: str, key: str = "post_id") -> Data
     versions = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
     next_no = int(versions[-1][1:]) + 1 if versions else 1
     target = f"{store.rstrip('/')}/v{next_no:08d}"
-    latest.repartition("id_bucket", key).write.mode("overwrite").partitionBy("id_bucket").parquet(target)
+    # Range partitioning gives each task a contiguous slice of (bucket, post_id):
+    # few files per bucket, a busy bucket spread over many tasks, files sorted by id.
+    latest.repartitionByRange("id_bucket", key).write.mode("overwrite").partitionBy("id_bucket").parquet(target)
     return read_store(spark, store)
 
 
