@@ -111,3 +111,23 @@ def test_unique_ids_merge_numeric_and_quoted(spark):
     )
     ids = sorted((r.id for r in parse_posts(lines).select("id").distinct().collect()), key=lambda v: (v is None, v))
     assert ids == ["12", None]
+
+
+def test_reject_reasons(spark):
+    # Each line is made up for the test and fails for the named reason.
+    cases = [
+        ("", "blank"),
+        (" \t", "blank"),
+        ("null", "null"),
+        ('[{"id":1}]', "array"),
+        ("<html>503</html>", "not_json"),
+        ("123", "not_json"),
+        ('{"id":"u3","text":"cut', "malformed_object"),
+        ("{id:u6,text:bare}", "malformed_object"),
+        ('{"id":{"n":1},"text":"x"}', "nested_id"),
+        ('{"id":1,"text":["x"]}', "nested_text"),
+        ('{"id":1,"text":"ok"}', None),
+    ]
+    lines = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "line_id BIGINT, value STRING")
+    got = {r.line_id: r.reason for r in parse_feed(lines).select("line_id", "reason").collect()}
+    assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
