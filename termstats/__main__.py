@@ -27,11 +27,14 @@ _MODULES = [
 
 
 def find_job(name: str):
-    for module_name in _MODULES:
-        module = importlib.import_module(module_name)
-        job = getattr(module, name, None) or getattr(module, f"{name}_job", None)
-        if callable(job) and not name.startswith("_"):
-            return job
+    """The job function called ``name`` (or ``name_job``) defined in one of the job modules."""
+    if not name.startswith("_"):
+        for module_name in _MODULES:
+            module = importlib.import_module(module_name)
+            for candidate in (name, f"{name}_job"):
+                job = getattr(module, candidate, None)
+                if callable(job) and getattr(job, "__module__", None) == module_name:
+                    return job
     raise SystemExit(f"unknown job: {name}")
 
 
