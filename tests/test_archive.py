@@ -57,3 +57,16 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
 def test_dedup_keeps_corrections(spark):
     df = _rows(spark, [(1, "a", 1), (1, "a", 1), (1, "b", 2)])
     assert _state(dedup_rows(df)) == [(1, "a", 1), (1, "b", 2)]
+
+
+def test_incomplete_version_is_ignored(spark, scratch):
+    store = os.path.join(scratch, "store")
+    upsert_latest(_rows(spark, [(P1, "a", 1)]), store)
+    # A merge that died before committing leaves a version folder without _SUCCESS.
+    broken = os.path.join(store, "v00000002", "id_bucket=5000")
+    _rows(spark, [(P1, "lost", 9)]).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert _state(read_store(spark, store)) == [(P1, "a", 1)]
+    upsert_latest(_rows(spark, [(P2, "b", 1)]), store)
+    assert sorted(os.listdir(store))[-1] == "v00000003"
+    assert _state(read_store(spark, store)) == [(P1, "a", 1), (P2, "b", 1)]
