@@ -2,7 +2,7 @@
 
 Sources are Parquet folders read as file streams (``maxFilesPerTrigger`` bounds a
 micro-batch); a job run with ``available_now=True`` processes everything present
-and stops, which is also how the final results are checked.
+and stops with the final results in place.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termstats.functions.text import hour_start, is_hashtag, tokens
+from termstats.functions.text import is_hashtag, tokens
 from termstats.operators.counts import split_words
 from termstats.operators.joins import bounded_broadcast
 from termstats.operators.matching import match_phrases
@@ -158,7 +158,8 @@ def start_hourly_hashtags(posts: DataFrame, out: str, checkpoint: str, available
     No watermark is set, so no window is ever closed and nothing is dropped; the
     state holds one entry per (hour, hashtag).
     """
-    rows = posts.select(hour_start("created_at").alias("window_start"), F.explode(tokens("text")).alias("term"))
+    hour = F.window("created_at", "1 hour").start
+    rows = posts.select(hour.alias("window_start"), F.explode(tokens("text")).alias("term"))
     counts = rows.where(is_hashtag("term")).groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, ["window_start", "term"], ["cnt"]))
     return _run(writer, checkpoint, available_now)
