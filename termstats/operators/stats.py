@@ -39,7 +39,7 @@ def corpus_totals(posts: DataFrame, text_col: str = "text", n: int = 5) -> DataF
         null_long.alias("terms"),
         F.coalesce(F.sum(F.greatest(n_tokens - F.lit(n - 1), F.lit(0))), F.lit(0)).cast("bigint").alias("fivegrams"),
     )
-    distinct_terms = tok.select(F.explode("_tokens").alias("term")).distinct()
+    distinct_terms = tok.select(F.explode(F.array_distinct("_tokens")).alias("term")).distinct()
     term_total = distinct_terms.agg(
         *[null_long.alias(c) for c in ("n_rows", "null_texts", "empty_texts", "tokens")],
         F.count(F.lit(1)).alias("terms"),
