@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from termstats.functions.text import token_count, utc_day
+from termstats.functions.text import token_count, tokens, utc_day
 from termstats.operators.counts import split_words, word_counts
 from termstats.plans import estimates
 from termstats.sources.tables import read_posts, read_watch_terms
@@ -92,3 +92,20 @@ def test_count_min_shape():
 
     depth, width = count_min_shape(0.001, 0.01)
     assert width == math.ceil(math.e / 0.001) and depth == math.ceil(math.log(100))
+
+
+def test_sample_accuracy_on_widespread_tokens(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    posts = read_posts(spark, base, ["text"])
+    exact = {r.term: r.cnt for r in word_counts(posts).collect()}
+    rows_with = posts.select(F.explode(F.array_distinct(tokens("text"))).alias("term")).groupBy("term").count()
+    widespread = [r.term for r in rows_with.where(F.col("count") >= 10_000).collect()]
+    assert widespread
+    # Each estimate should be within 20% with probability 0.95; over ten seeds the
+    # share of misses stays near that (a very long text in the sample causes them).
+    misses = trials = 0
+    for seed in range(1, 11):
+        est = {r.term: r.est_cnt for r in estimates.sampled_word_counts(spark, base, seed=seed).collect()}
+        misses += sum(1 for t in widespread if abs(est.get(t, 0) - exact[t]) > 0.2 * exact[t])
+        trials += len(widespread)
+    assert misses <= 0.1 * trials
