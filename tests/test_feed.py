@@ -105,6 +105,7 @@ def test_posts_plus_rejects_equal_lines(spark, sf001):
 
 
 def test_unique_ids_merge_numeric_and_quoted(spark):
+    # Feed lines made up for the test.
     lines = spark.createDataFrame(
         [(1, '{"id":12,"text":"a"}'), (2, '{"id":"12","text":"b"}'), (3, '{"text":"c"}'), (4, "{}")],
         "line_id BIGINT, value STRING",
