@@ -84,6 +84,23 @@ def upsert_latest(incoming: DataFrame, store: str, key: str = "post_id") -> Data
     return read_store(spark, store)
 
 
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Write the store's current contents as one complete version; return them.
+
+    After many small merges each bucket may be owned by a different version; a
+    compacted version owns every bucket again, so readers list one version.
+    Superseded versions are left in place.
+    """
+    current = read_store(spark, store)
+    if current is None:
+        return None
+    versions = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
+    target = f"{store.rstrip('/')}/v{int(versions[-1][1:]) + 1:08d}"
+    rows = current.withColumn("id_bucket", id_bucket("post_id"))
+    rows.repartitionByRange("id_bucket", "post_id").write.mode("overwrite").partitionBy("id_bucket").parquet(target)
+    return read_store(spark, store)
+
+
 def latest_posts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the archive into the latest-copy store and return the store's contents."""
     store = output_dir(spark, "latest_posts_store", base_dir)

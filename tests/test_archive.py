@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from termstats.operators.archive import dedup_rows, latest_copies
-from termstats.plans.archive import id_bucket, read_store, upsert_latest
+from termstats.plans.archive import _bucket_owners, compact_store, id_bucket, read_store, upsert_latest
 from termstats.sources.tables import POSTS_SCHEMA
 
 
@@ -70,3 +70,13 @@ def test_incomplete_version_is_ignored(spark, scratch):
     upsert_latest(_rows(spark, [(P2, "b", 1)]), store)
     assert sorted(os.listdir(store))[-1] == "v00000003"
     assert _state(read_store(spark, store)) == [(P1, "a", 1), (P2, "b", 1)]
+
+
+def test_compaction_keeps_contents_in_one_version(spark, scratch):
+    store = os.path.join(scratch, "store")
+    upsert_latest(_rows(spark, [(P1, "a", 1)]), store)
+    upsert_latest(_rows(spark, [(P2, "b", 1)]), store)
+    before = _state(read_store(spark, store))
+    assert len(set(_bucket_owners(spark, store).values())) == 2
+    assert _state(compact_store(spark, store)) == before
+    assert set(_bucket_owners(spark, store).values()) == {"v00000003"}
