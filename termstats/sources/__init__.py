@@ -6,7 +6,7 @@ from termstats.sources.feed import (
     parse_posts,
     rejected_lines,
 )
-from termstats.sources.files import read_feed_files, read_watch_list_file
+from termstats.sources.files import read_feed_files, read_watch_list_file, stream_feed_files
 from termstats.sources.tables import (
     POSTS_SCHEMA,
     read_post_lines,
@@ -31,4 +31,5 @@ __all__ = [
     "read_watch_terms",
     "rejected_lines",
     "spread",
+    "stream_feed_files",
 ]
