@@ -120,18 +120,22 @@ def daily_trend(daily: DataFrame, day_col: str = "day") -> DataFrame:
 
 
 def phrase_cooccurrence(
-    posts: DataFrame, watch_terms: DataFrame, doc_col: str = "post_id", text_col: str = "text"
+    posts: DataFrame,
+    watch_terms: DataFrame,
+    doc_col: str = "post_id",
+    text_col: str = "text",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """For watch terms a < b, the number of distinct documents with a row using both.
+    """For watch terms a < b, the number of distinct documents with a row using both (per ``by`` group).
 
     Each row's distinct watch terms are gathered (one group per row, bounded by the
     row's own length), turned into its sorted pairs, de-duplicated per document and
     counted per pair with a partial aggregate.
     """
-    rows = posts.select(doc_col, text_col).withColumn("_row", F.monotonically_increasing_id())
-    hits = watch_tokens(rows, watch_terms, text_col, keep=["_row", doc_col], once_per_row=True)
+    rows = posts.select(*by, doc_col, text_col).withColumn("_row", F.monotonically_increasing_id())
+    hits = watch_tokens(rows, watch_terms, text_col, keep=["_row", doc_col, *by], once_per_row=True)
     per_row = (
-        hits.groupBy("_row", doc_col)
+        hits.groupBy("_row", doc_col, *by)
         .agg(F.array_sort(F.collect_set("term")).alias("m"))
         .where(F.size("m") >= 2)
     )
@@ -145,8 +149,8 @@ def phrase_cooccurrence(
             ),
         )
     )
-    exploded = per_row.select(doc_col, F.inline(pairs)).distinct()
-    return exploded.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("posts"))
+    exploded = per_row.select(*by, doc_col, F.inline(pairs)).distinct()
+    return exploded.groupBy(*by, "term_a", "term_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def phrase_matches_normalized(word_counts: DataFrame, watch_terms: DataFrame) -> DataFrame:

@@ -87,6 +87,14 @@ def phrase_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.phrase_daily_trend(posts, read_watch_terms(spark, base_dir))
 
 
+def phrase_cooccurrence_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day, posts mentioning each pair of watch terms together: ``day, term_a, term_b, posts``."""
+    posts = _texts(spark, base_dir, "post_id", "created_at").select(
+        "post_id", "text", utc_day("created_at").alias("day")
+    )
+    return M.phrase_cooccurrence(posts, read_watch_terms(spark, base_dir), by=["day"])
+
+
 def phrase_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per watch term that occurs: when it was first and last used, and how often: ``term, first_at, last_at, cnt``."""
     return M.phrase_first_seen(_texts(spark, base_dir, "created_at"), read_watch_terms(spark, base_dir))
@@ -165,3 +173,10 @@ PHRASE_FIRST_SEEN_SQL = (
     "SELECT term, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS cnt FROM w "
     "WHERE term IN (SELECT term FROM watch_terms) GROUP BY term"
 )
+PHRASE_COOCCURRENCE_BY_DAY_SQL = (
+    f"WITH r AS (SELECT row_number() OVER () AS rid, post_id, {S.utc_day('created_at')} AS day, {S.TOKENS} AS tokens FROM posts), "
+    "w AS (SELECT DISTINCT rid, post_id, day, unnest(tokens) AS term FROM r), "
+    "m AS (SELECT * FROM w WHERE term IN (SELECT term FROM watch_terms)) "
+    "SELECT a.day, a.term AS term_a, b.term AS term_b, count(DISTINCT a.post_id) AS posts "
+    "FROM m a JOIN m b ON a.rid = b.rid AND a.term < b.term GROUP BY a.day, a.term, b.term"
+)
