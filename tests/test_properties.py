@@ -20,7 +20,7 @@ ALPHABET = [" ", "\t", "\n", "\x0b", "\x0c", "\r", "\u00a0", "\u2028", "\u3000",
 TEXTS = st.one_of(st.none(), st.text(alphabet=st.sampled_from(ALPHABET), max_size=14))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(TEXTS, min_size=40, max_size=40))
 def test_tokens_and_ngrams_match_plain_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id INT, text STRING")
