@@ -76,3 +76,11 @@ def test_full_report_sections(spark, tables, plain):
     assert dict(got["words"]) == dict(words) and len(got["words"]) == len(words)
     assert dict(got["ngrams"]) == dict(grams) and len(got["ngrams"]) == len(grams)
     assert got["phrases"] == hits
+
+
+def test_ingest_jobs_equal_parsed_posts(spark, tables):
+    from termstats.streaming import jobs as streaming
+
+    want = sorted(tuple(r) for r in feed.parse_posts(spark, tables).collect())
+    for job in (outputs.ingest_post_lines, outputs.incremental_ingest_resume, streaming.streaming_ingest_posts):
+        assert sorted(tuple(r) for r in job(spark, tables).collect()) == want, job.__name__
