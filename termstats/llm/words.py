@@ -21,6 +21,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+_NO_LETTER = np.arange(256) < 0x80
+_NO_LETTER[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -95,12 +97,29 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of texts; ``lower`` makes A-Z equal to a-z."""
+def _hash_runs(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the runs ``values[begin[i]:end[i]]`` with one pass over the values."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * down[begin])
+
+
+def hash_bytes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the byte strings ``data[begin[i]:end[i]]``; a word's hash is that of its bytes."""
+    return _hash_runs(_BYTE_VALUE[data], begin, end)
+
+
+def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
+    """Find and hash the words of texts.
+
+    ``lower`` makes A-Z equal to a-z. With ``bare``, words are runs of letters and digits:
+    any other ASCII character separates them too, so that punctuation makes no difference.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SEPARATOR[data]
+    inside = ~(_NO_LETTER if bare else _SEPARATOR)[data]
     size = len(data)
     opens = np.empty(size + 1, dtype=bool)
     opens[:size], opens[size] = inside, False
@@ -112,19 +131,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     before = edges[edges > 0] - 1
     closes[before] = inside[before]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _POWERS.upto(size + 1)
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:size], out=sums[1:])
-    value = mix((sums[end] - sums[start]) * down[start])
-    return Words(data, offsets, start, end, np.searchsorted(start, offsets), value)
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), _hash_runs(_BYTE_VALUE[data], start, end))
 
 
 def runs(words: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash the runs of words ``begin[i]:end[i]``; equal word sequences have equal hashes."""
-    up, down = _POWERS.upto(len(words.value) + 1)
-    sums = np.zeros(len(words.value) + 1, dtype=np.uint64)
-    np.cumsum(words.value * up[:-1], out=sums[1:])
-    return mix((sums[end] - sums[begin]) * down[begin])
+    return _hash_runs(words.value, begin, end)
 
 
 def windows(words: Words, length: int, whole_if_shorter: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
