@@ -32,7 +32,9 @@ WINDOWS_PER_BUCKET = 1_500_000
 #: Bytes of text for each word, from below, to choose the number of buckets.
 _BYTES_PER_WORD = 5
 
-_PACKED = "bucket int, hashes binary, docs binary, counts binary, steps binary"
+#: Columns of packed places, see ``_pack``.
+_PLACES = ("docs", "counts", "steps")
+_PACKED = "docs binary, counts binary, steps binary"
 
 
 def _pack(docs: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -101,28 +103,45 @@ def _deal(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                     own = order[a:b]
                     rows.append((int(choice[own[0]]), hashes[own].tobytes(), *_pack(docs[own], starts[own])))
                 types = [pa.int32(), *[pa.binary()] * 4]
-                names = ["bucket", "hashes", "docs", "counts", "steps"]
+                names = ["bucket", "hashes", *_PLACES]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return deal
 
 
-def _repeats_of_bucket(rows: pa.Table) -> pa.Table:
-    """The windows of a bucket that are not the first of their kind, by document."""
-    known, found = [], []
-    for row in zip(*(rows.column(n).to_pylist() for n in ("hashes", "docs", "counts", "steps"))):
-        (known if row[0] is None else found).append((row[0], *_unpack(*row[1:])))
-    docs, starts = (np.concatenate([np.zeros(0, np.int64), *(k[i] for k in known)]) for i in (1, 2))
-    if found:
-        hashes = np.concatenate([np.frombuffer(f[0], dtype=np.uint64) for f in found])
-        own_docs, own_starts = (np.concatenate([f[i] for f in found]) for i in (1, 2))
-        later = _later(hashes, own_docs, own_starts)
-        docs, starts = np.append(docs, own_docs[later]), np.append(starts, own_starts[later])
+def _repeats_of_bucket(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """The windows of a bucket that are not the first of their kind, dealt by document into parts."""
+
+    def repeats(rows: pa.Table) -> pa.Table:
+        known, found = [], []
+        for row in zip(*(rows.column(n).to_pylist() for n in ("hashes", *_PLACES))):
+            (known if row[0] is None else found).append((row[0], *_unpack(*row[1:])))
+        docs, starts = (np.concatenate([np.zeros(0, np.int64), *(k[i] for k in known)]) for i in (1, 2))
+        if found:
+            hashes = np.concatenate([np.frombuffer(f[0], dtype=np.uint64) for f in found])
+            own_docs, own_starts = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+            later = _later(hashes, own_docs, own_starts)
+            docs, starts = np.append(docs, own_docs[later]), np.append(starts, own_starts[later])
+        part = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((starts, docs, part))
+        docs, starts, part = docs[order], starts[order], part[order]
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        packed = [(int(part[a]), *_pack(docs[a:b], starts[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+        types = [pa.int32(), *[pa.binary()] * 3]
+        return pa.table({n: pa.array([r[i] for r in packed], types[i]) for i, n in enumerate(("part", *_PLACES))})
+
+    return repeats
+
+
+def _by_document(rows: pa.Table) -> pa.Table:
+    """All marked windows of each document of a part."""
+    places = [_unpack(*row) for row in zip(*(rows.column(n).to_pylist() for n in _PLACES))]
+    docs, starts = (np.concatenate([p[i] for p in places]) for i in (0, 1))
     order = np.lexsort((starts, docs))
     docs, starts = docs[order], starts[order].astype(np.int32)
-    cuts = np.append(np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)), len(docs)) if len(docs) else [0]
-    lists = [starts[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-    return pa.table({"doc_id": docs[cuts[:-1]] if len(docs) else docs, "starts": pa.array(lists, pa.binary())})
+    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+    lists = [own.tobytes() for own in np.split(starts, cuts[1:])]
+    return pa.table({"doc_id": docs[cuts], "marked": pa.array(lists, pa.binary())})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +152,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text or b"").split()
             begins = ends = np.zeros(0, dtype=np.int64)
             if marked:
-                starts = np.unique(np.frombuffer(b"".join(marked), dtype=np.int32)).astype(np.int64)
+                starts = np.unique(np.frombuffer(marked, dtype=np.int32)).astype(np.int64)
                 apart = np.flatnonzero(np.diff(starts) > WINDOW_WORDS)
                 begins = starts[np.append(0, apart + 1)]
                 ends = np.minimum(starts[np.append(apart, len(starts) - 1)] + WINDOW_WORDS, len(words))
@@ -164,12 +183,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     buckets = int(size // _BYTES_PER_WORD // WINDOWS_PER_BUCKET) + 1
     marked = keep(
         documents.where("doc_id IS NOT NULL")
-        .mapInArrow(_deal(buckets), _PACKED)
+        .mapInArrow(_deal(buckets), f"bucket int, hashes binary, {_PACKED}")
         .groupBy("bucket")
-        .applyInArrow(_repeats_of_bucket, "doc_id long, starts binary"),
+        .applyInArrow(_repeats_of_bucket(buckets), f"part int, {_PACKED}"),
         "repeats",
     )
-    by_document = marked.groupBy("doc_id").agg(F.collect_list("starts").alias("marked"))
+    by_document = marked.groupBy("part").applyInArrow(_by_document, "doc_id long, marked binary")
     return (
         documents.withColumn("text", F.col("text").cast("binary"))
         .join(by_document, "doc_id", "left")
