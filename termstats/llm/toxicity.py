@@ -25,8 +25,8 @@ from termstats.llm.words import Words, chunks, split_words, windows
 from termstats.sources.tables import read_table
 
 #: Labelled documents to learn from, at most so many of each label, and their longest text.
-TRAINING_DOCUMENTS = 2_500
-TRAINING_TEXT = 20_000
+TRAINING_DOCUMENTS = 1_500
+TRAINING_TEXT = 6_000
 
 WINDOW, STRIDE = 32, 24
 WORD_SIZE, CHARACTER_SIZE, STATE_SIZE = 6, 6, 8
@@ -152,9 +152,11 @@ def _leanings(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     The measure is the signed root of the likelihood ratio: near a standard deviation.
     """
     text = np.repeat(np.arange(words.texts), words.counts)
-    pairs = np.unique(np.stack([words.value, text.astype(np.uint64)]), axis=1)
-    hashes, which = np.unique(pairs[0], return_inverse=True)
-    all_, toxic, rate = np.bincount(which), np.bincount(which, weights=labels[pairs[1].astype(np.int64)]), labels.mean()
+    order = np.lexsort((text, words.value))
+    value, text = words.value[order], text[order]
+    once = np.append(True, (value[1:] != value[:-1]) | (text[1:] != text[:-1]))
+    hashes, which = np.unique(value[once], return_inverse=True)
+    all_, toxic, rate = np.bincount(which), np.bincount(which, weights=labels[text[once]]), labels.mean()
     share = np.clip(toxic / all_, 1e-9, 1 - 1e-9)
     ratio = toxic * np.log(share / rate) + (all_ - toxic) * np.log((1 - share) / (1 - rate))
     evidence = np.sign(share - rate) * np.sqrt(2 * np.maximum(ratio, 0))
@@ -213,13 +215,16 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network | None:
     at = begin[chosen] + np.arange(WINDOW)[:, None]
     mask = (at < words.first[text[chosen] + 1]).astype(np.float32)
     at = np.minimum(at, len(words.value) - 1)
-    characters = _character_means(words, np.arange(len(words.value)), network.weights["bytes"]).astype(np.float32)
+    used, spelled = np.unique(at, return_inverse=True)
+    parts = [_character_means(words, used[k : k + 20_000], network.weights["bytes"]) for k in range(0, len(used), 20_000)]
+    characters = np.concatenate(parts).astype(np.float32)
+    spelled = spelled.reshape(at.shape)
     target = labels[text[chosen]]
 
     moments = {n: (np.zeros_like(v), np.zeros_like(v)) for n, v in network.weights.items() if n != "bytes"}
     for step in range(1, STEPS + 1):
         own = random.integers(0, len(chosen), BATCH)
-        grad = network.gradients(rows[at[:, own]], characters[at[:, own]], mask[:, own], target[own])
+        grad = network.gradients(rows[at[:, own]], characters[spelled[:, own]], mask[:, own], target[own])
         for name, (first, second) in moments.items():
             first += 0.1 * (grad[name] - first)
             second += 0.001 * (grad[name] ** 2 - second)
