@@ -4,12 +4,17 @@ A short word is held as two contiguous arrays: its parts, and the rank of the me
 part with the next. The smallest rank is looked up by scanning, the boundary behind it is
 deleted, and the two ranks next to it are refreshed. The few long words use a heap in place
 of the scan. Encoded words are remembered by each worker, as texts repeat most of theirs.
+
+Where a word begins and ends, and what its lower case is, follows Unicode. The tokenizer
+library's tables are newer than Python's for a few scripts, so it is asked about texts that
+have characters beyond the Latin, Greek and Cyrillic blocks.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,15 +28,29 @@ from termstats.llm.tables import read_documents
 from termstats.llm.vocabulary import tokenizer_json
 
 #: Words that a worker remembers, about 300 bytes each; it starts anew when they are full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 #: Symbols up to which scanning for the smallest rank beats a heap.
 SHORT_WORD = 64
 
-_NO_MERGE = 1 << 60
+#: Rank of two parts that do not merge, and a stand-in for the token they would make.
+_NO_MERGE = (1 << 60, -1)
+
+#: Characters from here on are left to the tokenizer library.
+_OTHER_SCRIPTS = regex.compile("[\u0530-\U0010ffff--\u2000-\u203e]", regex.V1)
+
+
+def byte_characters() -> dict[int, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes of Latin-1 stand for themselves, the others for code points from 256 on.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + k for k, b in enumerate(others)}
 
-#: White space as Unicode defines it, which separates words.
-_WORDS = regex.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
+_BYTE_CHARACTERS = byte_characters()
 
 
 class WordBpe:
@@ -49,24 +68,22 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.token.update({number: content for content, number in self.special.items()})
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        tables = Tokenizer.from_str(definition)
-        self.normalize = tables.normalizer.normalize_str
-        self.pieces = tables.pre_tokenizer.pre_tokenize_str
+        self.library = Tokenizer.from_str(definition)
+        splits = [p["pattern"]["Regex"] for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
+        self.pieces = regex.compile(splits[0])
         self.known: dict[str, tuple[bytes, str]] = {}
 
-    def _rank(self, parts: list[int], i: int) -> int:
-        pair = self.merges.get((parts[i], parts[i + 1])) if i + 1 < len(parts) else None
-        return pair[0] if pair else _NO_MERGE
-
     def _merge_short(self, parts: list[int]) -> list[int]:
-        ranks = [self._rank(parts, i) for i in range(len(parts))]
-        while (least := min(ranks)) != _NO_MERGE:
+        merge = self.merges.get
+        ranks = [merge(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) is not _NO_MERGE:
             i = ranks.index(least)
-            parts[i] = self.merges[parts[i], parts[i + 1]][1]
-            del parts[i + 1], ranks[i + 1]
-            ranks[i] = self._rank(parts, i)
+            parts[i] = least[1]
+            del parts[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = merge((parts[i], parts[i + 1]), _NO_MERGE)
             if i:
-                ranks[i - 1] = self._rank(parts, i - 1)
+                ranks[i - 1] = merge((parts[i - 1], parts[i]), _NO_MERGE)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
@@ -92,37 +109,37 @@ class WordBpe:
         return [p for p in parts if p >= 0]
 
     def encode_piece(self, piece: str) -> list[int]:
-        """Token ids of one piece, given with one character for each of its bytes."""
+        """Token ids of one piece: a run of letters, a digit, or a run of other marks."""
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
         parts = [self.vocabulary[c] for c in piece[:-1]] + [self.vocabulary[piece[-1] + self.suffix]]
         return (self._merge_short if len(parts) <= SHORT_WORD else self._merge_long)(parts)
 
-    def encode_word(self, word: str) -> list[int]:
-        """Token ids of a run of characters without white space."""
-        ids: list[int] = []
-        for part in self.cut_special.split(word) if "<|" in word else [word]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                # The library's own tables say what is a letter, and what its lower case is.
-                for piece, _ in self.pieces(self.normalize(part)):
-                    ids += self.encode_piece(piece)
-        return ids
+    def _split(self, text: str) -> list[str]:
+        """The pieces of a text, in lower case."""
+        if text.isascii():
+            return self.pieces.findall(text.lower())
+        if _OTHER_SCRIPTS.search(text):
+            normal = self.library.normalizer.normalize_str(text)
+            return [normal[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+        # Lower case goes character by character, so a final capital sigma has no special form.
+        return self.pieces.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """The ids of a text as little-endian 32-bit integers, and the tokens they stand for."""
-        known = self.known
-        found = []
-        for word in _WORDS.findall(text):
-            entry = known.get(word)
-            if entry is None:
-                ids = self.encode_word(word)
-                entry = (b"".join(i.to_bytes(4, "little") for i in ids), self.decode(ids))
-                if len(word) <= SHORT_WORD:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = entry
-            found.append(entry)
-        return b"".join([e[0] for e in found]), " ".join([e[1] for e in found if e[0]])
+        known, found = self.known, []
+        for part in self.cut_special.split(text) if "<|" in text else [text]:
+            for piece in [part] if part in self.special else self._split(part):
+                entry = known.get(piece)
+                if entry is None:
+                    ids = [self.special[part]] if part in self.special else self.encode_piece(piece)
+                    entry = (b"".join([i.to_bytes(4, "little") for i in ids]), self.decode(ids))
+                    if len(piece) <= SHORT_WORD:
+                        if len(known) >= REMEMBERED_WORDS:
+                            known.clear()
+                        known[piece] = entry
+                found.append(entry)
+        return b"".join([e[0] for e in found]), " ".join([e[1] for e in found])
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of ids, joined by a space; this vocabulary defines no other decoding."""

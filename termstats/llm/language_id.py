@@ -40,7 +40,7 @@ ROUNDS = 2
 UNDETERMINED = "und"
 
 #: Words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 _NOT_A_LETTER = regex.compile(r"\P{L}+")
 
