@@ -1,10 +1,14 @@
 """Run one job over a folder of tables from the command line.
 
-    python -m termstats JOB TABLES_DIR [--out PATH] [--show N]
+    python -m termstats JOB TABLES_DIR [--out PATH] [--show N] [--set NAME=VALUE ...]
+    python -m termstats report_from_files FEED PHRASES OUT_DIR [--set n_top=20]
+
+``spark-submit termstats/__main__.py JOB ...`` runs a job on a cluster with the submitted settings.
 
 JOB is a function name from ``termstats.plans`` (feed, corpus, authors, archive,
-watchlist, estimates, outputs) or ``termstats.streaming.jobs``; ``--out`` writes
-the result as Parquet, otherwise ``--show`` rows are printed.
+watchlist, estimates, outputs) or ``termstats.streaming.jobs``; ``--set`` gives its other
+parameters, such as ``n``, ``n_top`` or ``threshold``. ``--out`` writes the result as
+Parquet, otherwise ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from termstats.session import local_session
+from termstats.session import job_session
 
 _MODULES = [
     "termstats.plans.feed",
@@ -38,15 +42,25 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def _setting(text: str) -> tuple[str, int | float | str]:
+    name, _, value = text.partition("=")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="termstats", description=__doc__.splitlines()[0])
     parser.add_argument("job")
-    parser.add_argument("tables_dir")
+    parser.add_argument("paths", nargs="+", help="folder of tables, or the paths that the job takes")
+    parser.add_argument("--set", nargs="*", type=_setting, default=[], metavar="NAME=VALUE")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = local_session()
-    result = find_job(args.job)(spark, args.tables_dir)
+    result = find_job(args.job)(job_session(), *args.paths, **dict(args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -2,8 +2,8 @@
 
 The archive receives re-deliveries (identical rows) and corrections (same post_id,
 later ``received_at``, changed text). Picking the latest copy is a ``max`` over a
-struct ordered by (received_at, text, ...): an ordinary combinable aggregate, so it
-runs partially before the shuffle and needs no window or sort. Structs compare
+struct ordered by (received_at, text, ...): an ordinary combinable aggregate, so
+it needs no window; rows are dealt by post first, so each is sorted once. Structs compare
 field by field with null lowest, which is exactly the tie rule wanted.
 """
 
@@ -24,5 +24,5 @@ def latest_copies(posts: DataFrame, key: str = "post_id") -> DataFrame:
     """One row per ``key``: the greatest ``received_at``, ties broken by the greatest text (null lowest)."""
     rest = [c for c in posts.columns if c not in (key, "received_at", "text")]
     best = F.max(F.struct("received_at", "text", *rest)).alias("_best")
-    picked = posts.groupBy(key).agg(best)
+    picked = posts.repartition(key).groupBy(key).agg(best)
     return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in posts.columns if c != key]).select(*posts.columns)

@@ -4,20 +4,20 @@ Level-wise (Apriori) search. An n-gram string fixes its tokens, so an (n+1)-gram
 only be frequent where both the n-gram starting at the same position and the one
 starting one position later are frequent. Each level therefore keeps the
 *occurrences* of its frequent n-grams - ``(row, pos, gram, last)`` - and builds the
-next level's candidates by joining occurrences at ``pos`` and ``pos + 1`` of the same
-row. Candidates are counted with a partial aggregate and cut to the frequent ones;
+next level's candidates from neighbours: occurrences at ``pos`` and ``pos + 1`` of the
+same row, found with ``lead`` over the row's positions. Candidates are counted with a partial aggregate and cut to the frequent ones;
 the search stops at the first level with none.
 
-Every level is an equi-join keyed on (row, position) and a grouped count keyed on
-the n-gram, so no key holds more than one row's positions or one phrase's
-occurrences after partial aggregation. Each level's occurrences are checkpointed
+Every level is one shuffle by row and a grouped count keyed on the n-gram, so no key
+holds more than one row's positions or one phrase's occurrences after partial
+aggregation. Each level's occurrences are checkpointed
 to the session's checkpoint folder, which cuts the lineage so a lost executor only
 recomputes the current level.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstats.functions.text import tokens
@@ -60,8 +60,11 @@ def frequent_phrases(
         if max_n is not None and n >= max_n:
             break
         occurrences = candidates.join(bounded_broadcast(frequent.select("gram")), "gram", "left_semi")
-        following = occurrences.select("row", (F.col("pos") - 1).alias("pos"), F.col("last").alias("next"))
-        joined = occurrences.join(following, ["row", "pos"], "inner")
+        in_row = Window.partitionBy("row").orderBy("pos")
+        joined = (
+            occurrences.withColumns({"next": F.lead("last").over(in_row), "next_pos": F.lead("pos").over(in_row)})
+            .where(F.col("next_pos") == F.col("pos") + 1)
+        )
         gram = F.when(F.col("gram") == "", F.col("next")).otherwise(F.concat_ws(" ", "gram", "next"))
         candidates = joined.select("row", "pos", gram.alias("gram"), F.col("next").alias("last")).checkpoint(eager=True)
         n += 1

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termstats.session import ensure_checkpoint_dir
+
 
 def _order(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -32,10 +34,12 @@ def global_rank(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
     Rows are range-partitioned on the order (equal keys share a partition), numbered
     inside each partition, and shifted by the number of rows in the partitions
-    before it; those per-partition sizes are one row per partition.
+    before it; those per-partition sizes are one row per partition. The partitioned
+    rows are checkpointed, so that sizes and numbers come from the same partitions.
     """
     order = _order(order_by)
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -6,30 +6,18 @@
   ``groupBy(row, bucket).count()`` over hashed tokens, so it is an ordinary partial
   aggregate of ``depth x width`` cells, and queried by joining the queried terms'
   cells and taking the least count;
-* heavy hitters in one bounded-memory pass - Misra-Gries summaries, one per task
-  (Arrow batches folded into at most ``k`` counters), merged by summing counters
-  per term and subtracting the (k+1)-th largest total;
+* heavy hitters in one bounded-memory pass - Spark's frequent-items sketch;
 * a Bernoulli row sample with counts scaled back up.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termstats.operators.counts import split_words
-from termstats.session import ensure_checkpoint_dir
-
-# Python workers receive this module's code with the task, so executors need no
-# copy of the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct(df: DataFrame, col: str, by: list[str] | None = None, rsd: float = 0.01, alias: str = "n") -> DataFrame:
     """Estimated number of distinct non-null values of ``col`` (per ``by`` group) as DOUBLE."""
@@ -87,32 +75,7 @@ def count_min_estimate(
     return queries.join(est, key_col)
 
 
-# Misra-Gries heavy hitters ----------------------------------------------------
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest value, drop the non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _misra_gries_partition(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            batch_counts = batch["term"].value_counts(dropna=True).astype("int64")
-            summary = _prune(summary.add(batch_counts, fill_value=0).astype("int64"), k)
-        # The counters, then one row with a null term carrying the task's total.
-        terms = list(summary.index) + [None]
-        counts = list(summary.values.astype("int64")) + [seen]
-        yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "cnt": pd.Series(counts, dtype="int64")})
-
-    return summarise
+# Heavy hitters ------------------------------------------------------------------
 
 
 def heavy_hitters(terms: DataFrame, support: float, tolerance: float, term_col: str = "term") -> DataFrame:
@@ -120,31 +83,18 @@ def heavy_hitters(terms: DataFrame, support: float, tolerance: float, term_col:
 
     With ``N`` the number of rows, every term with a true count of at least
     ``support * N`` is returned, no term below ``(support - tolerance) * N`` is, and
-    ``est_cnt`` underestimates by at most ``tolerance * N / 2``.
+    ``est_cnt`` is off by less than ``tolerance * N / 2``.
 
-    Each task folds its Arrow batches into ``k = ceil(2 / tolerance)`` counters
-    (Misra-Gries), so memory per task is bounded whatever the data. The per-task
-    summaries, at most ``k + 1`` rows each, are summed per term by an ordinary
-    aggregate; subtracting the (k+1)-th largest sum keeps the merged error within
-    ``N / (k + 1)``. Only two scalars (``N`` and that cut) reach the driver.
+    Spark's frequent-items sketch keeps its counters in a table whose size follows from
+    the tolerance (its error is 3.5 / size), so memory per task is bounded.
     """
-    k = int(math.ceil(2.0 / tolerance))
-    just_terms = terms.select(F.col(term_col).cast("string").alias("term"))
-    partial = just_terms.mapInPandas(_misra_gries_partition(k), "term string, cnt bigint")
-    # The merged summary is small (at most k + 1 rows per task); saving it to the
-    # checkpoint folder keeps the pass over the tokens to exactly one.
-    ensure_checkpoint_dir(terms.sparkSession)
-    merged = partial.groupBy("term").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
-    n = merged.where(F.col("term").isNull()).select("cnt").first()
-    total = int(n[0]) if n is not None and n[0] is not None else 0
-    counters = merged.where(F.col("term").isNotNull())
-    top = counters.orderBy(F.col("cnt").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("m"), F.min("cnt").alias("low")
-    ).first()
-    cut = int(top["low"]) if top["m"] > k else 0
-    floor = (support - tolerance) * total
-    est = (F.col("cnt") - F.lit(cut)).alias("est_cnt")
-    return counters.select("term", est).where((F.col("est_cnt") > 0) & (F.col("est_cnt") >= F.lit(floor)))
+    size = 1 << math.ceil(math.log2(7 / tolerance))
+    most, counters = F.lit(math.ceil(1 / (support - tolerance))), F.lit(size * 3 // 4)
+    top = F.call_function("approx_top_k", F.col(term_col).cast("string"), most, counters)
+    found = terms.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(support - tolerance / 2) * F.col("n")).select(
+        F.col("item").alias("term"), F.col("count").alias("est_cnt")
+    )
 
 
 def sampled_counts(terms_source: DataFrame, fraction: float, seed: int | None = None, text_col: str = "text") -> DataFrame:

@@ -104,13 +104,13 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
 def latest_posts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the archive into the latest-copy store and return the store's contents."""
     store = output_dir(spark, "latest_posts_store", base_dir)
-    return upsert_latest(read_posts(spark, base_dir, spread_out=False), store)
+    return upsert_latest(read_posts(spark, base_dir), store)
 
 
 def dedup_post_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive without exact re-deliveries, written as Parquet and read back."""
     path = output_dir(spark, "dedup_post_archive", base_dir)
-    dedup_rows(read_posts(spark, base_dir, spread_out=False)).write.mode("overwrite").parquet(path)
+    dedup_rows(read_posts(spark, base_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -16,28 +16,28 @@ from termstats.sources.tables import read_posts
 
 def count_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per author handle (null one group): ``term, cnt``."""
-    return count_values(read_posts(spark, base_dir, ["handle"], spread_out=False), "handle")
+    return count_values(read_posts(spark, base_dir, ["handle"]), "handle")
 
 
 def unique_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The distinct user_ids; all nulls are one row."""
-    return read_posts(spark, base_dir, ["user_id"], spread_out=False).distinct()
+    return read_posts(spark, base_dir, ["user_id"]).distinct()
 
 
 def posts_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user_id: rows, distinct posts, first and last post time."""
-    return activity(read_posts(spark, base_dir, ["user_id", "post_id", "created_at"], spread_out=False))
+    return activity(read_posts(spark, base_dir, ["user_id", "post_id", "created_at"]))
 
 
 def top_posters(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ten authors with the most distinct posts: ``rank, user_id, posts``."""
-    per_user = distinct_posts_per_user(read_posts(spark, base_dir, ["user_id", "post_id"], spread_out=False))
+    per_user = distinct_posts_per_user(read_posts(spark, base_dir, ["user_id", "post_id"]))
     return top_n(per_user, n, order_by=[F.col("posts").desc(), F.col("user_id").asc()])
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of writing: rows, rows over an hour late, longest delay in seconds."""
-    return late_report(read_posts(spark, base_dir, ["created_at", "received_at"], spread_out=False))
+    return late_report(read_posts(spark, base_dir, ["created_at", "received_at"]))
 
 
 # The result stated in SQL (DuckDB over the tables as views) ---------------------

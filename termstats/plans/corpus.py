@@ -27,7 +27,7 @@ def _texts(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
 
 def extract_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The text of every archive row, nulls and repeats kept."""
-    return read_posts(spark, base_dir, ["text"], spread_out=False)
+    return read_posts(spark, base_dir, ["text"])
 
 
 def split_words(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from termstats.sources.tables import read_posts, read_watch_terms
 
 def approx_unique_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct non-null user_ids (HyperLogLog++, about 1% error)."""
-    return S.approx_distinct(read_posts(spark, base_dir, ["user_id"], spread_out=False), "user_id", alias="users")
+    return S.approx_distinct(read_posts(spark, base_dir, ["user_id"]), "user_id", alias="users")
 
 
 def approx_distinct_terms_per_day(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feed as delivered: one row per line, ``line_id, value`` untouched."""
-    return read_post_lines(spark, base_dir, ["line_id", "value"], spread_out=False)
+    return read_post_lines(spark, base_dir, ["line_id", "value"])
 
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:

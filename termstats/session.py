@@ -29,7 +29,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's checkpoint folder, set from the session's setting or, if none, a new local folder."""
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(_configured(spark) or tempfile.mkdtemp(prefix="termstats-checkpoint-"))
+        folder = _configured(spark)
+        if not folder and not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="termstats-checkpoint-"))
     return sc.getCheckpointDir()
 
 
@@ -50,6 +53,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "termstats", *parts)
 
 
+def job_session() -> SparkSession:
+    """The session that is active or was submitted (``spark-submit``), else a local one."""
+    active = SparkSession.getActiveSession()
+    if active:
+        return active
+    if "SPARK_ENV_LOADED" in os.environ or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return local_session()
+
+
 def local_session(app_name: str = "termstats", cores: int | str = "*", shuffle_partitions: int | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for (tests, single-machine runs)."""
     n = shuffle_partitions or (os.cpu_count() or 8)

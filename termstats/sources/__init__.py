@@ -14,7 +14,6 @@ from termstats.sources.tables import (
     read_table,
     read_text_lines,
     read_watch_terms,
-    spread,
 )
 
 __all__ = [
@@ -30,6 +29,5 @@ __all__ = [
     "read_watch_list_file",
     "read_watch_terms",
     "rejected_lines",
-    "spread",
     "stream_feed_files",
 ]

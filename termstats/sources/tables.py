@@ -1,10 +1,8 @@
 """Table readers.
 
 Every reader selects only the columns a job asks for, so the Parquet scan reads
-just those columns (``ReadSchema`` in the plan). ``spread`` adds a round-robin
-exchange only when the input cannot keep the cluster's cores busy by itself: a
-large table arrives as many files and row groups and is left alone, while a
-small table held in one row group is not tokenised by a single task.
+just those columns (``ReadSchema`` in the plan). How many tasks a
+scan gets follows from the table's files and row groups alone.
 """
 
 from __future__ import annotations
@@ -33,49 +31,14 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-# Parquet writers cut row groups of about this size; a scan task reads whole row
-# groups, so a file yields at most one busy task per row group.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its files cannot fill the cores.
-
-    A scan planned into several splits per core, or reading at least as many files
-    as there are cores, is already parallel and ``df`` is returned unchanged. With
-    fewer files, their sizes bound the number of row groups, hence of busy scan
-    tasks; only when that is below the core count is a round-robin exchange added.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    # A scan planned into many splits is large: leave it without listing its files.
-    if df.rdd.getNumPartitions() >= 4 * target:
-        return df
-    files = df.inputFiles()
-    if len(files) >= target:
-        return df
-    from termstats.sinks import fs
-
-    busy = sum(max(1, -(-fs.size(spark, f) // ROW_GROUP_BYTES)) for f in files)
-    if busy >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_posts(
-    spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None, spread_out: bool = True
-) -> DataFrame:
+def read_posts(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The typed post archive, one row per received copy of a post."""
-    df = read_table(spark, base_dir, "posts", columns)
-    return spread(df) if spread_out else df
+    return read_table(spark, base_dir, "posts", columns)
 
 
-def read_post_lines(
-    spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None, spread_out: bool = True
-) -> DataFrame:
+def read_post_lines(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The raw feed, one row per delivered JSON line."""
-    df = read_table(spark, base_dir, "post_lines", columns)
-    return spread(df) if spread_out else df
+    return read_table(spark, base_dir, "post_lines", columns)
 
 
 def read_watch_terms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming versions of the feed ingest, word counts, watch-list ranking and hourly hashtags.
 
-Sources are Parquet folders read as file streams (``maxFilesPerTrigger`` bounds a
-micro-batch); a job run with ``available_now=True`` processes everything present
+Sources are Parquet files or folders read as file streams (``maxBytesPerTrigger`` bounds
+a micro-batch); a job run with ``available_now=True`` processes everything present
 and stops with the final results in place.
 """
 
@@ -22,23 +22,31 @@ from termstats.plans._common import input_key
 from termstats.session import work_dir
 from termstats.sinks import fs
 from termstats.sources.feed import parse_feed
-from termstats.sources.tables import POST_LINES_SCHEMA, POSTS_SCHEMA, read_watch_terms
+from termstats.sources.tables import POST_LINES_SCHEMA, POSTS_SCHEMA, read_watch_terms, table_path
+
+
+#: Size of the files that one micro-batch takes on.
+BATCH_BYTES = 4_000_000_000
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, path: str, schema: str, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream of rows.
+    """The Parquet files at ``path`` (a folder or a glob) as a stream of rows.
 
-    New files dropped into the folder are picked up by later micro-batches;
-    ``max_files_per_trigger`` bounds the size of one batch.
+    New files that arrive there are picked up by later micro-batches;
+    ``max_bytes_per_trigger`` bounds the size of one batch.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
+
+
+def _stream_of(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of files.
+
+    File streams take a single file only as a glob, so the last letter is written as one.
+    """
+    path = table_path(base_dir, name)
+    return stream_table(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -200,7 +208,7 @@ def _dirs(spark: SparkSession, job: str, base_dir: str) -> tuple[str, str]:
 def streaming_ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed lines into posts and rejects; return the posts sink."""
     out, checkpoint = _dirs(spark, "ingest_posts", base_dir)
-    lines = stream_table(spark, base_dir, POST_LINES_SCHEMA, "post_lines.parquet")
+    lines = _stream_of(spark, base_dir, "post_lines", POST_LINES_SCHEMA)
     start_feed_ingest(lines, out, checkpoint)
     return streamed_posts(spark, out)
 
@@ -208,14 +216,14 @@ def streaming_ingest_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the archive and keep running word counts; return the current counts."""
     out, checkpoint = _dirs(spark, "word_counts", base_dir)
-    start_word_counts(stream_table(spark, base_dir, POSTS_SCHEMA, "posts.parquet"), out, checkpoint)
+    start_word_counts(_stream_of(spark, base_dir, "posts", POSTS_SCHEMA), out, checkpoint)
     return current_table(spark, out, ["term"], ["cnt"], "term STRING, cnt BIGINT")
 
 
 def streaming_hourly_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the archive and keep hourly hashtag counts; return the current counts."""
     out, checkpoint = _dirs(spark, "hourly_hashtags", base_dir)
-    start_hourly_hashtags(stream_table(spark, base_dir, POSTS_SCHEMA, "posts.parquet"), out, checkpoint)
+    start_hourly_hashtags(_stream_of(spark, base_dir, "posts", POSTS_SCHEMA), out, checkpoint)
     return current_table(spark, out, ["window_start", "term"], ["cnt"], "window_start TIMESTAMP, term STRING, cnt BIGINT")
 
 
@@ -223,5 +231,5 @@ def streaming_top_phrases(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     """Stream the archive and keep the top ten watch entries current; return the ranking."""
     out, checkpoint = _dirs(spark, "top_phrases", base_dir)
     watch = read_watch_terms(spark, base_dir)
-    start_top_phrases(stream_table(spark, base_dir, POSTS_SCHEMA, "posts.parquet"), watch, out, checkpoint, n)
+    start_top_phrases(_stream_of(spark, base_dir, "posts", POSTS_SCHEMA), watch, out, checkpoint, n)
     return spark.read.parquet(f"{out}/ranking")

@@ -95,17 +95,18 @@ def test_count_min_shape():
 
 
 def test_sample_accuracy_on_widespread_tokens(spark, data_root):
+    """Estimates scatter around the exact counts as a row sample of this size must, and no more."""
     base = os.path.join(data_root, "sf0.1")
-    posts = read_posts(spark, base, ["text"])
-    exact = {r.term: r.cnt for r in word_counts(posts).collect()}
-    rows_with = posts.select(F.explode(F.array_distinct(tokens("text"))).alias("term")).groupBy("term").count()
-    widespread = [r.term for r in rows_with.where(F.col("count") >= 10_000).collect()]
+    rows = read_posts(spark, base, ["text"]).withColumn("row", F.monotonically_increasing_id())
+    per_row = split_words(rows, keep=["row"]).groupBy("row", "term").count()
+    found = per_row.groupBy("term").agg(F.count("*").alias("rows"), F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("squares"), F.max("count").alias("most"))
+    widespread = found.where("rows >= 10000").collect()
     assert widespread
-    # Each estimate should be within 20% with probability 0.95; over ten seeds the
-    # share of misses stays near that (a very long text in the sample causes them).
-    misses = trials = 0
-    for seed in range(1, 11):
-        est = {r.term: r.est_cnt for r in estimates.sampled_word_counts(spark, base, seed=seed).collect()}
-        misses += sum(1 for t in widespread if abs(est.get(t, 0) - exact[t]) > 0.2 * exact[t])
-        trials += len(widespread)
-    assert misses <= 0.1 * trials
+    seeds = range(1, 11)
+    estimates_by_seed = [{r.term: r.est_cnt for r in estimates.sampled_word_counts(spark, base, seed=s).collect()} for s in seeds]
+    for r in widespread:
+        deviation = (99 * r.squares) ** 0.5
+        errors = [e.get(r.term, 0) - r.n for e in estimates_by_seed]
+        # One very long text in the sample counts a hundredfold.
+        assert max(map(abs, errors)) <= 3 * deviation + 100 * r.most, r.term
+        assert abs(sum(errors) / len(errors)) <= 5 * deviation / len(errors) ** 0.5, r.term

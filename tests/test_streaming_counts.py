@@ -67,7 +67,7 @@ def test_compaction_keeps_counts(spark, scratch):
     source, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
     for i in range(3):
         _write(spark, source, i)
-    start_word_counts(stream_table(spark, os.path.join(source, "*"), POSTS_SCHEMA), out, ck, compact_every=1)
+    start_word_counts(stream_table(spark, os.path.join(source, "*"), POSTS_SCHEMA, max_bytes_per_trigger=1), out, ck, compact_every=1)
     assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["upto=000000000001", "upto=000000000002"]
     got = sorted(tuple(r) for r in current_table(spark, out, ["term"], ["cnt"], "term STRING, cnt BIGINT").collect())
     assert got == sorted(tuple(r) for r in word_counts(_all(spark, source)).collect())
