@@ -92,7 +92,7 @@ def _write(folder: str, date: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 if out is None:
                     name, size, records = f"{uuid.uuid4().hex}.warc.zst", 0, 0
                     out = store.open_output_stream(f"{root}/{name}")
-                    dictionary = _dictionary([r[:16_384] for r in made])
+                    dictionary = _dictionary([r[:4_096] for r in made])
                     raw = dictionary.as_bytes()
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
                     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
@@ -220,14 +220,16 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Records of the archives listed in column ``archive`` (one task reads whole archives).
+    """Records of the archives listed in column ``archive`` (a task reads whole archives).
 
     Returns one row for each record: ``archive, record_id, record_type, target_uri, refers_to,
     payload_digest, payload_bytes, payload, problem``. A revisit has no payload; its size and
     digest are those of the payload it stands for. ``problem`` is null for a valid record, and
     otherwise says what is wrong; a broken frame ends its archive.
     """
-    return archives.select("archive").repartition("archive").mapInArrow(_read, _RECORDS)
+    # A fixed number: Spark would join the few bytes of all paths into one task.
+    tasks = max(1, archives.count())
+    return archives.select("archive").repartition(tasks, "archive").mapInArrow(_read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
