@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termstats.functions.text import hour_start, utc_day
 from termstats.operators import counts as C
+from termstats.operators import collocations
 from termstats.operators.archive import latest_copies
 from termstats.operators.matching import daily_trend
 from termstats.operators.mining import frequent_phrases
@@ -149,6 +150,11 @@ def frequent_phrase_mining(spark: SparkSession, base_dir: str, threshold: int =
     return frequent_phrases(_texts(spark, base_dir), threshold)
 
 
+def word_collocations(spark: SparkSession, base_dir: str, threshold: int = 50) -> DataFrame:
+    """Neighbouring words seen more than 50 times, with how much more often than by chance."""
+    return collocations.word_collocations(_texts(spark, base_dir), threshold)
+
+
 # The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 EXTRACT_TEXT_SQL = "SELECT text FROM posts"
@@ -232,6 +238,14 @@ WORD_COUNTS_LATEST_POSTS_SQL = (
     "(PARTITION BY post_id ORDER BY received_at DESC, text DESC NULLS LAST) = 1), "
     f"tk AS (SELECT {S.TOKENS} AS tokens FROM latest), {S.WORDS}, {S.WORD_COUNTS} SELECT term, cnt FROM wc"
 )
+WORD_COLLOCATIONS_SQL = (
+    f"WITH {S.TOKENIZED}, g AS (SELECT tokens, unnest(range(1, len(tokens))) AS i FROM tk), "
+    "p AS (SELECT tokens[i] AS first_word, tokens[i + 1] AS second_word FROM g), "
+    "c AS (SELECT first_word, second_word, count(*) AS cnt FROM p GROUP BY first_word, second_word), "
+    "s AS (SELECT *, CAST(sum(cnt) OVER () AS DOUBLE) AS n, CAST(sum(cnt) OVER (PARTITION BY first_word) AS DOUBLE) AS f, "
+    "CAST(sum(cnt) OVER (PARTITION BY second_word) AS DOUBLE) AS s FROM c) "
+    "SELECT first_word, second_word, cnt, cnt * n / (f * s) AS lift FROM s WHERE cnt > 50"
+)
 HASHTAG_DAILY_TREND_SQL = (
     f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_day('created_at')} AS day, unnest(tokens) AS term FROM tk), "
     "c AS (SELECT term, day, count(*) AS cnt FROM w WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY term, day) "

@@ -131,6 +131,13 @@ TOP_PHRASES_BY_DAY_SQL = (
     "r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, term) AS INTEGER) AS rank, term, cnt FROM h) "
     "SELECT * FROM r WHERE rank <= 10"
 )
+TOP_PHRASES_PER_HOUR_SQL = (
+    f"WITH {S.TOKENIZED}, w AS (SELECT {S.utc_hour('created_at')} AS window_start, unnest(tokens) AS term FROM tk), "
+    "c AS (SELECT window_start, term, count(*) AS cnt FROM w GROUP BY window_start, term), "
+    "h AS (SELECT c.window_start, w.term, c.cnt FROM watch_terms w JOIN c ON w.term = c.term), "
+    "r AS (SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, term) AS INTEGER) AS rank, "
+    "term, cnt FROM h) SELECT * FROM r WHERE rank <= 10"
+)
 PHRASE_POST_COUNTS_SQL = (
     f"WITH {S.TOKENIZED}, w AS (SELECT post_id, unnest(tokens) AS term FROM tk), "
     "d AS (SELECT DISTINCT term FROM watch_terms) "

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termstats.functions.text import is_hashtag, tokens
+from termstats.functions.text import hour_start, is_hashtag, tokens
 from termstats.operators.counts import split_words
 from termstats.operators.joins import bounded_broadcast
 from termstats.operators.matching import match_phrases
-from termstats.operators.ranking import top_n
+from termstats.operators.ranking import top_n, top_n_per_group
 from termstats.plans._common import input_key
 from termstats.session import work_dir
 from termstats.sinks import fs
@@ -197,6 +197,30 @@ def start_top_phrases(
     return _run(writer, checkpoint, available_now)
 
 
+def start_top_phrases_per_hour(
+    posts: DataFrame, watch_terms: DataFrame, out: str, checkpoint: str, n: int = 10, available_now: bool = True
+) -> StreamingQuery:
+    """Running counts of watch-listed tokens per UTC hour, with each hour's top ``n`` re-ranked after every batch.
+
+    Late posts still update their hour: no watermark is set, and the state holds one count
+    per hour and watch term used in it. The rankings are written to ``out/ranking``
+    (replacing the previous ones).
+    """
+    distinct_terms = bounded_broadcast(watch_terms.select("term").distinct(), bounded_by=watch_terms)
+    hourly = posts.select("text", hour_start("created_at").alias("window_start"))
+    words = split_words(hourly, keep=["window_start"]).join(distinct_terms, "term", "left_semi")
+    keys = ["window_start", "term"]
+    counts = words.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
+
+    def rerank(spark: SparkSession) -> None:
+        current = current_table(spark, out, keys, ["cnt"], "window_start TIMESTAMP, term STRING, cnt BIGINT")
+        matched = match_phrases(current, watch_terms, by=["window_start"]).select("window_start", "term", "cnt")
+        top_n_per_group(matched, ["window_start"], n).write.mode("overwrite").parquet(f"{out}/ranking")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(_update_sink(out, keys, ["cnt"], after=rerank))
+    return _run(writer, checkpoint, available_now)
+
+
 # Jobs over a folder of tables ------------------------------------------------------
 
 
@@ -233,3 +257,11 @@ def streaming_top_phrases(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     watch = read_watch_terms(spark, base_dir)
     start_top_phrases(_stream_of(spark, base_dir, "posts", POSTS_SCHEMA), watch, out, checkpoint, n)
     return spark.read.parquet(f"{out}/ranking")
+
+
+def streaming_top_phrases_per_hour(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Stream the archive and keep each hour's top ten watch entries current; return the rankings."""
+    out, checkpoint = _dirs(spark, "top_phrases_per_hour", base_dir)
+    watch = read_watch_terms(spark, base_dir)
+    start_top_phrases_per_hour(_stream_of(spark, base_dir, "posts", POSTS_SCHEMA), watch, out, checkpoint, n)
+    return spark.read.parquet(f"{out}/ranking")

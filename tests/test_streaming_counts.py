@@ -7,7 +7,14 @@ from datetime import datetime
 
 from termstats.operators.counts import hashtag_counts, word_counts
 from termstats.sources.tables import POSTS_SCHEMA
-from termstats.streaming.jobs import current_table, start_hourly_hashtags, start_top_phrases, start_word_counts, stream_table
+from termstats.streaming.jobs import (
+    current_table,
+    start_hourly_hashtags,
+    start_top_phrases,
+    start_top_phrases_per_hour,
+    start_word_counts,
+    stream_table,
+)
 
 # Posts made up for the test; the last file holds a post written days before the others.
 FILES = [
@@ -63,6 +70,22 @@ def test_top_phrases_ranking_refreshed(spark, scratch):
     assert ranked == [(1, "#a", 4), (2, "#a", 4), (3, "b", 2)]
 
 
+def test_hourly_rankings_refreshed_by_late_posts(spark, scratch):
+    source, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    watch = spark.createDataFrame([(1, "t", "#a"), (2, "t", "b"), (3, "t", ""), (4, "t", "b")], "entry_no BIGINT, list_name STRING, term STRING")
+    for i in range(3):
+        _write(spark, source, i)
+        start_top_phrases_per_hour(stream_table(spark, os.path.join(source, "*"), POSTS_SCHEMA), watch, out, ck, n=2)
+    got = [(r.window_start, r["rank"], r.term, r.cnt) for r in spark.read.parquet(f"{out}/ranking").orderBy("window_start", "rank").collect()]
+    assert got == [
+        (datetime(2026, 6, 9, 3), 1, "#a", 1),
+        (datetime(2026, 6, 11, 10), 1, "#a", 2),
+        (datetime(2026, 6, 11, 10), 2, "b", 2),
+        (datetime(2026, 6, 11, 11), 1, "", 1),
+        (datetime(2026, 6, 11, 11), 2, "#a", 1),
+    ]
+
+
 def test_compaction_keeps_counts(spark, scratch):
     source, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
     for i in range(3):
