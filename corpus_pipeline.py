@@ -18,7 +18,7 @@ from termstats.llm.decontamination import benchmark_overlaps
 from termstats.llm.language_id import UNDETERMINED, held_out, identify_language
 from termstats.llm.near_duplicates import near_duplicates
 from termstats.llm.secret_scan import redact, scan_versions
-from termstats.llm.tables import keep, new_folder
+from termstats.sinks.steps import keep, new_folder
 from termstats.sources.tables import read_table
 
 #: Texts whose likeliest language is less probable than this are rejected.
