@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termstats.llm.tables import new_folder, read_documents
+from termstats.llm.tables import read_documents
+from termstats.sinks.steps import new_folder
 
 
 class Rule(NamedTuple):
