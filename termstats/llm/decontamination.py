@@ -1,9 +1,10 @@
 """Finding benchmark passages in training texts, also where words were replaced.
 
-Spaced seeds: a mask lays over 12 consecutive words and ignores some of them, so words that
-were replaced there do not matter. Each mask gives one hash for every position of the
-benchmark items and of the documents. Equal hashes are hits; around each hit the two texts
-are laid side by side and compared word by word.
+Spaced seeds: a mask lays over consecutive words and ignores some of them, so words that were
+replaced there do not matter. Each mask gives one hash for every position of the benchmark
+items and of the documents. Equal hashes are hits; around each hit the two texts are laid side
+by side and compared word by word. The masks leave no gap: wherever the words that may differ
+stand in an overlap, some mask fits between them.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from termstats.llm.tables import read_documents
 from termstats.llm.words import Words, chunks, mix, split_words
 from termstats.sources.tables import read_table
 
-#: ``1`` marks words that must agree, ``0`` words that are ignored.
-MASKS = ("110110110110", "101101101101", "011011011011", "111100001111", "111111110000", "000011111111")
-SPAN = 12
+#: ``1`` marks words that must agree, ``0`` words that are ignored. Whichever 3 of 13 words in
+#: a row are replaced, one of these masks fits somewhere among the 13 and ignores all three.
+MASKS = ("1101111", "11010111", "111001011", "1101000111", "11110000101")
 
 #: An overlap is this many words in a row (all of a shorter item) of which this share agree.
 MIN_OVERLAP = 13
@@ -30,14 +31,17 @@ MIN_AGREEING_PERCENT = 75
 #: Bytes of benchmark text that are compared in one pass over the documents.
 BLOCK_BYTES = 16_000_000
 
+#: Hits that are compared at once.
+HITS = 200_000
+
 _RESULT = "doc_id long, item_id long, begin long, end long, agreeing long"
 
 
 def _seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the masked words at each position inside a text, and these positions."""
-    at = np.arange(max(len(words.value) - SPAN + 1, 0))
+    at = np.arange(max(len(words.value) - len(mask) + 1, 0))
     text = np.searchsorted(words.first, at, side="right")
-    at = at[at + SPAN <= words.first[np.minimum(text, words.texts)]]
+    at = at[at + len(mask) <= words.first[np.minimum(text, words.texts)]]
     out = np.full(len(at), int(mask, 2) + 1, dtype=np.uint64)
     for k, used in enumerate(mask):
         if used == "1":
@@ -45,6 +49,12 @@ def _seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), at
 
 
+def _parts(size: int) -> list[tuple[int, int]]:
+    """Cut a short item into one part more than words of it may differ, so that one part is intact."""
+    parts = size * (100 - MIN_AGREEING_PERCENT) // 100 + 1
+    return [(size * k // parts, size * (k + 1) // parts) for k in range(parts)]
+
+
 class Benchmark:
     """Words and seeds of a block of benchmark items."""
 
@@ -52,44 +62,66 @@ class Benchmark:
         self.item = items.column("item_id").to_numpy()
         words = split_words(items.column("text").combine_chunks(), lower=True, bare=True)
         self.value, self.first = words.value, words.first
+        self.need = np.minimum(words.counts, MIN_OVERLAP)
+        long = np.repeat(words.counts >= MIN_OVERLAP, words.counts)
+        starts: dict[str, list[np.ndarray]] = {}
+        for size in range(1, MIN_OVERLAP):
+            for begin, end in _parts(size):
+                own = words.first[:-1][words.counts == size] + begin
+                if len(own):
+                    starts.setdefault("1" * (end - begin), []).append(own)
         self.seeds = []
-        for mask in MASKS:
+        for mask in (*MASKS, *starts):
             hashes, at = _seeds(words, mask)
-            order = np.argsort(hashes, kind="stable")
-            hashes, at = hashes[order], at[order]
+            own = np.flatnonzero(np.isin(at, np.concatenate(starts[mask])) if mask in starts else long[at])
+            own = own[np.argsort(hashes[own], kind="stable")]
+            hashes, at = hashes[own], at[own]
             filter_ = np.zeros(1 << 22, dtype=bool)
             filter_[hashes >> np.uint64(42)] = True
-            self.seeds.append((hashes, at, np.packbits(filter_)))
+            self.seeds.append((mask, hashes, at, np.packbits(filter_)))
 
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a document word and a benchmark word whose seeds are equal, one for each alignment."""
-        mine, theirs = [], []
-        for mask, (hashes, at, packed) in zip(MASKS, self.seeds):
+    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a document word and a benchmark word whose seeds are equal, some at a time."""
+        for mask, hashes, at, packed in self.seeds:
             own, where = _seeds(words, mask)
             filter_ = np.unpackbits(packed).view(bool)
             maybe = np.flatnonzero(filter_[own >> np.uint64(42)])
             low = np.searchsorted(hashes, own[maybe])
             count = np.searchsorted(hashes, own[maybe], side="right") - low
-            which = np.repeat(np.arange(len(maybe)), count)
-            mine.append(where[maybe[which]])
-            theirs.append(at[np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + low[which]])
-        return np.concatenate(mine), np.concatenate(theirs)
+            last = np.cumsum(count)
+            for k in range(0, int(count.sum()), HITS):
+                hit = np.arange(k, min(k + HITS, int(last[-1])))
+                which = np.searchsorted(last, hit, side="right")
+                yield where[maybe[which]], at[hit - (last - count)[which] + low[which]]
+
+
+def _alignments(bench: Benchmark, words: Words) -> np.ndarray:
+    """Document, item and shift of the hits around which enough words agree, each once."""
+    near = np.arange(1 - MIN_OVERLAP, MIN_OVERLAP)
+    found = [np.zeros((0, 3), dtype=np.int64)]
+    for mine, theirs in bench.hits(words):
+        doc = np.searchsorted(words.first, mine, side="right") - 1
+        item = np.searchsorted(bench.first, theirs, side="right") - 1
+        low = np.maximum(words.first[doc] - mine, bench.first[item] - theirs)
+        high = np.minimum(words.first[doc + 1] - mine, bench.first[item + 1] - theirs)
+        sums = np.zeros((len(near) + 1, len(mine)), dtype=np.int8)
+        for k, step in enumerate(near.tolist()):
+            equal = words.value.take(mine + step, mode="clip") == bench.value.take(theirs + step, mode="clip")
+            sums[k + 1] = sums[k] + (equal & (low <= step) & (step < high))
+        most = (sums[MIN_OVERLAP:] - sums[:-MIN_OVERLAP]).max(axis=0).astype(np.int64)
+        good = np.flatnonzero(100 * most >= MIN_AGREEING_PERCENT * bench.need[item])
+        found.append(np.unique(np.stack([doc, item, mine - theirs], axis=1)[good], axis=0))
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def _overlaps(bench: Benchmark, words: Words) -> tuple[np.ndarray, ...]:
-    """Verify hits: document, item, and the words of the best overlap of each pair."""
-    mine, theirs = bench.hits(words)
-    doc = np.searchsorted(words.first, mine, side="right") - 1
-    item = np.searchsorted(bench.first, theirs, side="right") - 1
-    # All hits of a document and an item with the same shift belong to one alignment.
-    _, one = np.unique(np.stack([doc, item, mine - theirs]), axis=1, return_index=True)
+    """Document, item, and the words of the overlap in each alignment."""
     rows = []
-    for k in one.tolist():
-        d, i, shift = int(doc[k]), int(item[k]), int(mine[k] - theirs[k])
+    for d, i, shift in _alignments(bench, words).tolist():
         low = max(int(bench.first[i]), int(words.first[d]) - shift)
         high = min(int(bench.first[i + 1]), int(words.first[d + 1]) - shift)
         equal = bench.value[low:high] == words.value[low + shift : high + shift]
-        need = min(MIN_OVERLAP, int(bench.first[i + 1] - bench.first[i]))
+        need = int(bench.need[i])
         if len(equal) < need:
             continue
         sums = np.concatenate([[0], np.cumsum(equal)])
@@ -120,8 +152,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row for each document and item that overlap, with the interval of the
     document's words (``begin`` to ``end``, exclusive; words are runs of letters and digits)
     and how many of them agree. Case and punctuation make no difference. Documents without an
-    overlap have no row. Null texts, and items of fewer than 12 words, overlap with nothing.
-    Other columns are ignored; repeated items give repeated rows for their own ids only.
+    overlap have no row. Null texts, and items without a word, overlap with nothing. An item of a
+    few words overlaps with every document that has them in a row, so leave out items that are
+    too short to tell anything. Other columns are ignored; repeated items give repeated rows for
+    their own ids only.
 
     Benchmark items travel to the workers in blocks of bounded size, one pass over the
     documents for each block; benchmarks usually fit into one.
