@@ -3,8 +3,8 @@
 The network reads windows of words. A word comes in as an embedding of its own (rare words
 share one) joined with the mean embedding of its characters. Two gated recurrent layers, one
 in each direction, give a state for every word; attention weighs the states of a window, and
-a logistic output scores it. A text's score is that of its most toxic window, over all
-overlapping windows of the whole text.
+a logistic output scores it. A text's score is that of its most toxic window. Windows begin at
+every word, so that a passage counts the same wherever it stands in a text.
 
 The network is trained here, in numpy, on a bounded sample of labelled documents. Of each
 document it learns from the window whose words point most to toxic documents.
@@ -28,7 +28,11 @@ from termstats.sources.tables import read_table
 TRAINING_DOCUMENTS = 1_500
 TRAINING_TEXT = 6_000
 
-WINDOW, STRIDE = 32, 24
+#: Words of a window, and how far apart the windows begin of which training picks some.
+WINDOW, TRAINING_STRIDE = 32, 24
+
+#: Windows that are scored at once; their states should fit into a core's cache.
+BLOCK = 2048
 WORD_SIZE, CHARACTER_SIZE, STATE_SIZE = 6, 6, 8
 STEPS, BATCH, LEARNING_RATE, DECAY = 400, 128, 0.01, 0.01
 
@@ -53,12 +57,12 @@ def _character_means(words: Words, which: np.ndarray, table: np.ndarray) -> np.n
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every window, and the text it lies in. The last window may be shorter."""
+    """First word of every window to learn from, and its text. The last window may be shorter."""
     counts = words.counts
-    made = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // STRIDE)), 0)
+    made = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - WINDOW) // TRAINING_STRIDE)), 0)
     text = np.repeat(np.arange(words.texts), made)
     number = np.arange(len(text)) - np.repeat(np.cumsum(made) - made, made)
-    return words.first[text] + STRIDE * number, text
+    return words.first[text] + TRAINING_STRIDE * number, text
 
 
 @dataclass
@@ -130,19 +134,75 @@ class Network:
         grad["characters"] = np.einsum("tbc,tbd->cd", characters, to_inputs[:, :, WORD_SIZE:])
         return grad
 
-    def score_windows(self, words: Words, begin: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Scores of windows; what the gates get from a word is worked out once for each distinct word."""
-        w = self.weights
+    def score_texts(self, words: Words) -> np.ndarray:
+        """Score of the most toxic window of each text; a text shorter than a window is one itself.
+
+        What the gates get from a word is worked out once for each distinct word.
+        """
+        w, counts, out = self.weights, words.counts, np.zeros(words.texts)
+        if not len(words.value):
+            return out
         _, example, which = np.unique(words.value, return_index=True, return_inverse=True)
         means = _character_means(words, example, w["bytes"])
         inputs = np.concatenate([w["words"][self.numbers(words.value[example])], means @ w["characters"]], axis=1)
         gates = [(inputs @ w["input"][s] + w["gates"][s]).astype(np.float32) for s in (0, 1)]
-        out = np.zeros(len(begin))
-        for k in range(0, len(begin), 2048):
-            at = begin[k : k + 2048] + np.arange(WINDOW)[:, None]
-            mask = (at < words.first[text[k : k + 2048] + 1]).astype(np.float32)
+        short = np.flatnonzero((counts > 0) & (counts < WINDOW))
+        for k in range(0, len(short), BLOCK):
+            own = short[k : k + BLOCK]
+            at = words.first[own] + np.arange(WINDOW)[:, None]
+            mask = (at < words.first[own + 1]).astype(np.float32)
             rows = which[np.minimum(at, len(which) - 1)]
-            out[k : k + 2048] = self.forward(gates[0][rows], gates[1][rows], mask)
+            out[own] = self.forward(gates[0][rows], gates[1][rows], mask)
+        long = counts >= WINDOW
+        if long.any():
+            scores = self._slide(gates, which[np.repeat(long, counts)])
+            end = np.cumsum(counts[long])
+            bounds = np.stack([end - counts[long], end - WINDOW + 1], axis=1)  # no window reaches into the next text
+            out[long] = np.maximum.reduceat(scores, bounds.ravel())[::2]
+        return out
+
+    def _slide(self, gates: list[np.ndarray], which: np.ndarray) -> np.ndarray:
+        """Scores of the full windows that begin at each of the words ``which``, as ``forward`` gives them.
+
+        Neighbouring windows read neighbouring words, so each step takes a slice of the gates'
+        inputs. Signs and factors of the gates' exponentials are put into the weights.
+        """
+        w, size = self.weights, STATE_SIZE
+        factor = np.repeat(np.array([-1, -1, 2], dtype=np.float32), size)
+        inputs = [np.ascontiguousarray((g * factor).T) for g in gates]
+        heads = np.stack([w["attention"], w["output"]])
+        layers = [np.concatenate([(w["recurrent"][s] * factor).T, heads[:, s * size : (s + 1) * size]]) for s in (0, 1)]
+        out = np.zeros(len(which), dtype=np.float32)
+        for k in range(0, len(which) - WINDOW + 1, BLOCK):
+            part = which[k : k + BLOCK + WINDOW - 1]
+            rows = len(part) - WINDOW + 1
+            seen = np.zeros((WINDOW + 1, 2, rows), dtype=np.float32)  # energy and output of each word's state
+            passed = np.empty((3 * size + 2, rows), dtype=np.float32)
+            both, new = passed[: 2 * size], passed[2 * size : 3 * size]
+            update, reset = both[:size], both[size:]
+            for side, layer in enumerate(layers):
+                own, state = inputs[side].take(part, axis=1), np.zeros((size, rows), dtype=np.float32)
+                with np.errstate(over="ignore"):
+                    for t in range(WINDOW) if side == 0 else range(WINDOW - 1, -1, -1):
+                        np.matmul(layer, state, out=passed)
+                        seen[t - 1 if side == 0 else t + 1] += passed[3 * size :]  # of the word before
+                        both += own[: 2 * size, t : t + rows]
+                        np.exp(both, out=both)
+                        both += 1
+                        np.reciprocal(both, out=both)
+                        new *= reset
+                        new += own[2 * size :, t : t + rows]
+                        np.exp(new, out=new)
+                        new += 1
+                        np.divide(-2, new, out=new)
+                        new += 1
+                        state -= new
+                        state *= update
+                        state += new
+                seen[t] += layer[3 * size :] @ state
+            seen = seen[:WINDOW]
+            weight = np.exp(seen[:, 0] - seen[:, 0].max(axis=0))
+            out[k : k + rows] = _sigmoid((weight * seen[:, 1]).sum(axis=0) / weight.sum(axis=0) + w["bias"][0])
         return out
 
 
@@ -260,11 +320,8 @@ def _score(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
         for batch in batches:
             for part in chunks(batch, "text"):
                 words = split_words(part.column("text"), lower=True, bare=True)
-                found = np.zeros(words.texts)
-                if len(words.value):
-                    begin, text = _windows(words)
-                    np.maximum.at(found, text, network.score_windows(words, begin, text))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], ["doc_id", "score"])
+                scores = pa.array(network.score_texts(words))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), scores], ["doc_id", "score"])
 
     return score
 
