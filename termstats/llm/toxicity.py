@@ -1,9 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 The network reads windows of words. A word comes in as an embedding of its own (rare words
-share one) joined with the mean embedding of its characters. Two gated recurrent layers, one
-in each direction, give a state for every word; attention weighs the states of a window, and
-a logistic output scores it. A text's score is that of its most toxic window. Windows begin at
+share one) joined with the mean embedding of its bytes, so that any script is read. Two gated
+recurrent layers, one in each direction, give a state for every word; attention weighs the
+states of a window, and a logistic output scores it. A text's score is that of its most toxic window. Windows begin at
 every word, so that a passage counts the same wherever it stands in a text.
 
 The network is trained here, in numpy, on a bounded sample of labelled documents. Of each
@@ -143,8 +143,8 @@ class Network:
         if not len(words.value):
             return out
         _, example, which = np.unique(words.value, return_index=True, return_inverse=True)
-        means = _character_means(words, example, w["bytes"])
-        inputs = np.concatenate([w["words"][self.numbers(words.value[example])], means @ w["characters"]], axis=1)
+        means = _character_means(words, example, w["characters"])
+        inputs = np.concatenate([w["words"][self.numbers(words.value[example])], means], axis=1)
         gates = [(inputs @ w["input"][s] + w["gates"][s]).astype(np.float32) for s in (0, 1)]
         short = np.flatnonzero((counts > 0) & (counts < WINDOW))
         for k in range(0, len(short), BLOCK):
@@ -250,8 +250,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network | None:
         vocabulary,
         {
             "words": start(len(vocabulary) + 1, WORD_SIZE, scale=0.1),
-            "bytes": np.eye(256, dtype=np.float32)[:, 97:123] + np.eye(256, dtype=np.float32)[:, 192:218],
-            "characters": start(26, CHARACTER_SIZE, scale=0.3),
+            "characters": start(256, CHARACTER_SIZE, scale=0.3),
             "input": start(2, inputs, 3 * size, scale=0.4),
             "gates": np.zeros((2, 3 * size), dtype=np.float32),
             "recurrent": start(2, size, 3 * size, scale=0.3),
@@ -275,13 +274,14 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Network | None:
     at = begin[chosen] + np.arange(WINDOW)[:, None]
     mask = (at < words.first[text[chosen] + 1]).astype(np.float32)
     at = np.minimum(at, len(words.value) - 1)
-    used, spelled = np.unique(at, return_inverse=True)
-    parts = [_character_means(words, used[k : k + 20_000], network.weights["bytes"]) for k in range(0, len(used), 20_000)]
-    characters = np.concatenate(parts).astype(np.float32)
+    _, used, spelled = np.unique(words.value[at], return_index=True, return_inverse=True)
+    used, each = at.ravel()[used], np.eye(256, dtype=np.float32)
+    parts = [_character_means(words, used[k : k + 2_000], each).astype(np.float32) for k in range(0, len(used), 2_000)]
+    characters = np.concatenate(parts)
     spelled = spelled.reshape(at.shape)
     target = labels[text[chosen]]
 
-    moments = {n: (np.zeros_like(v), np.zeros_like(v)) for n, v in network.weights.items() if n != "bytes"}
+    moments = {n: (np.zeros_like(v), np.zeros_like(v)) for n, v in network.weights.items()}
     for step in range(1, STEPS + 1):
         own = random.integers(0, len(chosen), BATCH)
         grad = network.gradients(rows[at[:, own]], characters[spelled[:, own]], mask[:, own], target[own])
