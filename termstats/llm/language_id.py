@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from termstats.llm.tables import read_documents
 from termstats.llm.words import chunks, split_words
+from termstats.sinks.steps import keep
 from termstats.sources.tables import read_table
 
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -31,7 +32,8 @@ PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 #: scored in parts, so that their probabilities stay above the smallest number.
 MAX_PIECE, MAX_RUN = 8, 32
 
-#: Labelled documents to learn from, and their most frequent words for each language.
+#: For each language, about how many labelled documents to learn from, at most, and how many of
+#: their most frequent words.
 TRAINING_DOCUMENTS = 6_000
 TRAINING_WORDS = 10_000
 ROUNDS = 2
@@ -178,16 +180,23 @@ def fit_piece_model(words: pd.DataFrame, pieces: list[bytes], rounds: int = ROUN
 
 
 def training_words(labelled: DataFrame) -> pd.DataFrame:
-    """Word counts by language of a bounded sample of ``labelled (doc_id, text, lang)``."""
+    """Word counts by language of a sample of ``labelled (doc_id, text, lang)``.
+
+    The sample is bounded for each language by itself, so that a rare one is learnt as well from
+    a large table as from a small one.
+    """
     labelled = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    shares = labelled.groupBy("lang").agg((TRAINING_DOCUMENTS / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     counted = (
-        labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
+        labelled.join(F.broadcast(shares), "lang")
+        .where(draw < F.col("share"))
         .select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
         .where("word != '' AND length(word) <= 64")
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
+    counted = keep(counted, "training-words")
     languages = [r[0] for r in counted.select("lang").distinct().orderBy("lang").collect()]
     tops = [counted.where(F.col("lang") == x).orderBy(F.desc("n"), "word").limit(TRAINING_WORDS).toPandas() for x in languages]
     return pd.concat(tops) if tops else pd.DataFrame({"lang": [], "word": [], "n": []})
@@ -225,7 +234,8 @@ def identify_language(documents: DataFrame, labelled: DataFrame, pieces_path: st
     posterior probability given the whole text. A null text, or one without a letter, is
     ``und`` with a score of 0, and so is every text if nothing is labelled.
 
-    The model is learnt from at most ``TRAINING_DOCUMENTS`` labelled rows.
+    The model is learnt from about ``TRAINING_DOCUMENTS`` labelled rows of each language, or all
+    if there are fewer.
     """
     words = training_words(labelled)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
