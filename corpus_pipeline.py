@@ -24,11 +24,25 @@ from termstats.sources.tables import read_table
 #: Texts whose likeliest language is less probable than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
 
+#: Texts are rejected whose bytes are this many times as surprising, in their likeliest language,
+#: as those of the median labelled text of that language.
+MAX_SURPRISE = 2
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that no language explains well."""
-    found = identify_language(docs, docs.where(~held_out()))
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE))
+    found = keep(identify_language(docs, docs.where(~held_out())), "languages")
+    usual = (
+        found.join(docs.select("doc_id", "lang"), "doc_id")
+        .where("lang = lang_pred")
+        .groupBy("lang_pred")
+        .agg(F.percentile_approx("fit", 0.5).alias("usual"))
+    )
+    rejected = found.join(F.broadcast(usual), "lang_pred", "left").where(
+        (F.col("lang_pred") == UNDETERMINED)
+        | (F.col("score") < MIN_LANGUAGE_SCORE)
+        | (F.col("fit") < MAX_SURPRISE * F.col("usual"))
+    )
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -45,6 +45,7 @@ UNDETERMINED = "und"
 REMEMBERED_WORDS = 250_000
 
 _NOT_A_LETTER = regex.compile(r"\P{L}+")
+_NUMBER = regex.compile(r"\p{N}")
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
@@ -111,30 +112,34 @@ class PieceModel:
         return np.log(forward[lengths, np.arange(len(runs))])
 
     def look_up(self, hashes: np.ndarray, word: Callable[[int], str]) -> np.ndarray:
-        """Scores of distinct words, and whether each has a letter; ``word(i)`` spells out the i-th."""
+        """Scores of distinct words, whether each has a letter, and its bytes if it has no digit.
+
+        ``word(i)`` spells out the i-th word. Those with digits, such as keys, are in no language.
+        """
         size = len(self.languages)
         rows = [self.known.get(h, -1) for h in hashes.tolist()]
         new = [i for i, r in enumerate(rows) if r < 0]
         if self.scores is None or len(self.known) + len(new) > REMEMBERED_WORDS:
             new = list(range(len(rows)))
             self.known = {}
-            self.scores = np.zeros((max(REMEMBERED_WORDS, len(new)), size + 1), dtype=np.float32)
+            self.scores = np.zeros((max(REMEMBERED_WORDS, len(new)), size + 2), dtype=np.float32)
         if new:
             used, runs, owner = len(self.known), [], []
             for i in new:
-                letters = _letters(word(i))
+                spelled = word(i)
+                letters = _letters(spelled)
                 rows[i] = self.known[int(hashes[i])] = used
                 self.scores[used] = 0
                 for k in range(0, len(letters), MAX_RUN):
                     runs.append(letters[k : k + MAX_RUN])
                     owner.append(used)
+                self.scores[used, size:] = bool(letters), 0 if _NUMBER.search(spelled) else len(letters)
                 used += 1
             order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
             for k in range(0, len(order), 8192):  # runs of about equal length together
                 own = order[k : k + 8192]
                 made = self.score([runs[i] for i in own])
                 np.add.at(self.scores[:, :size], [owner[i] for i in own], made)
-            self.scores[owner, size] = 1
         return self.scores[rows]
 
 
@@ -213,14 +218,17 @@ def _identify(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 raw, start, end = words.data.tobytes(), words.start[example].tolist(), words.end[example].tolist()
                 own = model.look_up(hashes, lambda i: raw[start[i] : end[i]].decode())[which]
                 text = np.repeat(np.arange(words.texts), words.counts)
-                total = np.stack([np.bincount(text, weights=own[:, k], minlength=words.texts) for k in range(size + 1)], 1)
-                likely, n_words = total[:, :size], total[:, size]
+                total = np.stack([np.bincount(text, weights=own[:, k], minlength=words.texts) for k in range(size + 2)], 1)
+                likely, n_words, n_bytes = total[:, :size], total[:, size], total[:, size + 1]
                 best = likely.argmax(axis=1)
                 posterior = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
                 named = [model.languages[b] if n else UNDETERMINED for b, n in zip(best, n_words)]
+                score = np.where(n_words > 0, posterior, 0.0)
+                plain = np.where(own[:, size + 1] > 0, own[np.arange(len(own)), best[text]], 0)
+                fit = np.bincount(text, weights=plain, minlength=words.texts) / np.maximum(n_bytes, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(named, pa.string()), pa.array(np.where(n_words > 0, posterior, 0.0))],
-                    ["doc_id", "lang_pred", "score"],
+                    [part.column("doc_id"), pa.array(named, pa.string()), pa.array(score), pa.array(fit)],
+                    ["doc_id", "lang_pred", "score", "fit"],
                 )
 
     return identify
@@ -230,9 +238,11 @@ def identify_language(documents: DataFrame, labelled: DataFrame, pieces_path: st
     """Name the language of each text.
 
     ``documents`` has ``doc_id`` and ``text``, ``labelled`` also ``lang``; other columns are
-    ignored. Returns ``doc_id, lang_pred, score``: one of the labelled languages and its
-    posterior probability given the whole text. A null text, or one without a letter, is
-    ``und`` with a score of 0, and so is every text if nothing is labelled.
+    ignored. Returns ``doc_id, lang_pred, score, fit``: one of the labelled languages, its
+    posterior probability given the whole text, and the text's log-likelihood per byte in it, over words without digits.
+    The score only compares the labelled languages with each other; a text in none of them has a
+    low fit. A null text, or one without a letter, is ``und`` with a score and fit of 0, and so
+    is every text if nothing is labelled.
 
     The model is learnt from about ``TRAINING_DOCUMENTS`` labelled rows of each language, or all
     if there are fewer.
@@ -240,9 +250,10 @@ def identify_language(documents: DataFrame, labelled: DataFrame, pieces_path: st
     words = training_words(labelled)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if not len(words):
-        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        nothing = [F.lit(0.0).alias(name) for name in ("score", "fit")]
+        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), *nothing)
     shared = documents.sparkSession.sparkContext.broadcast(fit_piece_model(words, read_pieces(pieces_path)))
-    return documents.mapInArrow(_identify(shared), "doc_id long, lang_pred string, score double")
+    return documents.mapInArrow(_identify(shared), "doc_id long, lang_pred string, score double, fit double")
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0) -> F.Column:
