@@ -110,15 +110,8 @@ def hash_bytes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
     return _hash_runs(_BYTE_VALUE[data], begin, end)
 
 
-def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
-    """Find and hash the words of texts.
-
-    ``lower`` makes A-Z equal to a-z. With ``bare``, words are runs of letters and digits:
-    any other ASCII character separates them too, so that punctuation makes no difference.
-    """
-    data, offsets = text_bytes(texts)
-    if lower:
-        data = _LOWER[data]
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, bare: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts begin and end."""
     inside = ~(_NO_LETTER if bare else _SEPARATOR)[data]
     size = len(data)
     opens = np.empty(size + 1, dtype=bool)
@@ -130,7 +123,26 @@ def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Wor
     closes[:-1] &= ~inside[1:]
     before = edges[edges > 0] - 1
     closes[before] = inside[before]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def count_words(texts: pa.Array, bare: bool = False) -> np.ndarray:
+    """The number of words of each text, without hashing them."""
+    data, offsets = text_bytes(texts)
+    start, _ = _word_bounds(data, offsets, bare)
+    return np.diff(np.searchsorted(start, offsets))
+
+
+def split_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
+    """Find and hash the words of texts.
+
+    ``lower`` makes A-Z equal to a-z. With ``bare``, words are runs of letters and digits:
+    any other ASCII character separates them too, so that punctuation makes no difference.
+    """
+    data, offsets = text_bytes(texts)
+    if lower:
+        data = _LOWER[data]
+    start, end = _word_bounds(data, offsets, bare)
     return Words(data, offsets, start, end, np.searchsorted(start, offsets), _hash_runs(_BYTE_VALUE[data], start, end))
 
 
