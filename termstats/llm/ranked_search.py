@@ -34,7 +34,7 @@ from termstats.sinks.steps import keep
 from termstats.sources.tables import read_table
 
 #: Bytes of text in one block of the index; a longer text has a block of its own.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 #: Searches that are sent to a block together, and those of them that go down it side by side.
 GROUP_SIZE, SIDE_BY_SIDE = 256, 64
@@ -81,14 +81,16 @@ class Treap:
             cells, greatest = above[begin], top
         drops.append(-greatest)
         nothing = [np.zeros(0, dtype=np.uint8)]
-        return depth, np.concatenate([*nothing, *quarters[::-1]]).tobytes(), np.concatenate(drops[::-1]).astype(np.int32).tobytes()
+        drops = pa.compress(np.concatenate(drops[::-1]).astype(np.int32).tobytes(), "zstd", asbytes=True)
+        return depth, np.concatenate([*nothing, *quarters[::-1]]).tobytes(), drops
 
     @staticmethod
     def unpack(depth: int, quarters: bytes, drops: bytes) -> Treap:
-        quarters, drops = np.frombuffer(quarters, dtype=np.uint8), np.frombuffer(drops, dtype=np.int32)
-        below = _BITS[quarters].astype(np.int64)
-        first = 1 + np.cumsum(below) - below
-        greatest = np.empty(len(drops), dtype=np.int64)
+        quarters = np.frombuffer(quarters, dtype=np.uint8)
+        below = _BITS[quarters].astype(np.int32)
+        drops = np.frombuffer(pa.decompress(drops, 4 * (1 + int(below.sum())), "zstd"), dtype=np.int32)
+        first = 1 + np.cumsum(below, dtype=np.int32) - below
+        greatest = np.empty(len(drops), dtype=np.int32)
         greatest[0], begin, end = -drops[0], 0, 1
         for _ in range(depth):
             after = end + int(below[begin:end].sum())
@@ -110,7 +112,7 @@ def best_columns(
     # Ranges of columns that are still open or settled, and, end to end, where each row stands in them.
     owner, column, level = search[begin], np.zeros(len(begin), dtype=np.int64), np.full(len(begin), treap.depth)
     size = np.diff(np.append(begin, len(search)))
-    term, entry = np.arange(len(search)), np.zeros(len(search), dtype=np.int64)
+    term, entry = np.arange(len(search), dtype=np.int32), np.zeros(len(search), dtype=np.int32)
     bound = np.add.reduceat(weights * treap.greatest[0], begin) if len(begin) else np.zeros(0, dtype=np.int64)
     width = n
     while True:
