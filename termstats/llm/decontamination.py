@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.llm.tables import read_documents
@@ -180,6 +180,24 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def plain_text(text: Column | str) -> Column:
+    """The words of a text in lower case with one space between them; words are as in overlaps."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+
+
+def whole_line_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents with a line that is a benchmark item: distinct ``doc_id, item_id``.
+
+    Case and punctuation make no difference; items without a word match nothing. This finds
+    items of a few words, which may stand inside any sentence by chance.
+    """
+    items = benchmark.select("item_id", plain_text("text").alias("line")).where("line != ''")
+    if items.isEmpty():
+        return documents.select("doc_id").limit(0).join(items.select("item_id"))
+    lines = documents.select("doc_id", F.explode(F.array_distinct(F.split("text", r"\n"))).alias("line"))
+    return lines.select("doc_id", plain_text("line").alias("line")).join(items, "line").select("doc_id", "item_id").distinct()
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in the documents of a folder of tables."""
     return benchmark_overlaps(read_documents(spark, folder), read_table(spark, folder, "benchmark", ["item_id", "text"]))

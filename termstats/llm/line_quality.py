@@ -4,7 +4,8 @@ Each line of a text is tested on its own:
 
 * punctuation: it ends like a sentence, and is not mostly punctuation marks or symbols;
 * navigation: it is not a row of menu entries between separators;
-* boilerplate: it has none of the phrases of licences, cookie notices and page furniture.
+* boilerplate: it has none of the phrases of licences, cookie notices and page furniture,
+  as whole words.
 
 Lines that fail are removed. A document that loses too many of its words this way is
 rejected, and so is one that fails the base rules: too short, or made of repeated passages.
@@ -69,9 +70,14 @@ def _among(characters: str) -> np.ndarray:
 _SYMBOLS = _among("#*$%&|<>")
 _MARKS = _among("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 _SEPARATORS = _among("|>")
-_ENDS_SENTENCE = _among(".!?:;\"')]").astype(bool)
-#: Last bytes of the closing quotes, ellipsis and full stops of other scripts.
-_ENDS_SENTENCE[[0x9D, 0x99, 0xBB, 0xA6, 0x82]] = True
+
+#: Characters that end a sentence, in any script, by the number of their bytes.
+_SENTENCE_ENDS = {
+    size: np.array([int.from_bytes(c.encode()) for c in ".!?:;\"')]…”’»›。！？：；।॥؟۔։።」』）》】" if len(c.encode()) == size])
+    for size in (1, 2, 3)
+}
+_IN_WORD = np.arange(256) >= 0x80
+_IN_WORD[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"]] = True
 _STARTS_CHARACTER = (np.arange(256) & 0xC0 != 0x80).astype(np.int64)
 
 
@@ -79,6 +85,30 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values)])
 
 
+def _ends_sentence(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the characters whose last bytes are given end a sentence."""
+    found, value = np.zeros(len(last), dtype=bool), np.zeros(len(last), dtype=np.int64)
+    for size, ends in _SENTENCE_ENDS.items():
+        value |= data[np.maximum(last - size + 1, 0)].astype(np.int64) << (8 * (size - 1))
+        found |= np.isin(value, ends)
+    return found
+
+
+def _with_boilerplate(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[int]:
+    """Lines (given by where they begin and end) that hold a phrase as whole words."""
+    raw, at = data.tobytes(), 0
+    while match := _BOILERPLATE.search(raw, at):
+        start, stop = match.span()
+        line = int(np.searchsorted(begin, start, side="right")) - 1
+        inside = stop <= end[line]
+        opens = start == begin[line] or not _IN_WORD[data[start - 1]]
+        closes = inside and (stop == end[line] or not _IN_WORD[data[stop]])
+        if opens and closes:
+            yield line
+        # What only looked like a phrase may hide the beginning of one.
+        at = stop if inside else start + 1
+
+
 def _repeated_words(words: Words) -> np.ndarray:
     """Words of each text that lie in a 3-word window found more than once in it."""
     hashes, begin, bounds = windows(words, REPEAT_WINDOW)
@@ -107,13 +137,12 @@ def _measure(part: pa.RecordBatch, texts: bool) -> pa.RecordBatch:
     characters = _sums(_STARTS_CHARACTER[data])
     last = words.end[np.minimum(first + line_words, len(words.end)) - 1] - 1 if len(words.end) else np.zeros(len(begin), int)
     sentence = np.zeros(len(begin), dtype=bool)
-    sentence[some] = _ENDS_SENTENCE[data[last[some]]]
+    sentence[some] = _ends_sentence(data, last[some])
     n_marks = marks[end] - marks[begin]
     noisy = 100 * (n_marks - FREE_MARKS) > MAX_PUNCTUATION_PERCENT * (characters[end] - characters[begin])
     navigation = separators[end] - separators[begin] >= MIN_SEPARATORS
     boilerplate = np.zeros(len(begin), dtype=bool)
-    found = [m.start() for m in _BOILERPLATE.finditer(data.tobytes())]
-    boilerplate[np.searchsorted(begin, found, side="right") - 1] = True
+    boilerplate[list(_with_boilerplate(data, begin, end))] = True
     failed = some & (~sentence | noisy | navigation | boilerplate)
 
     def per_text(values: np.ndarray) -> np.ndarray:

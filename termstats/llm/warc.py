@@ -44,6 +44,14 @@ _RECORDS = (
 )
 
 
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder or file as Spark names it."""
+    try:
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        raise ValueError(f"archives cannot be kept in {uri}: use a local, hdfs, s3, gs or abfs folder") from error
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 of a payload in upper-case base 32, as WARC headers carry it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -77,7 +85,7 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
 
 def _write(folder: str, date: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         out, name, size, records = None, "", 0, 0
 
@@ -206,7 +214,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, kinds.get(name, pa.string())) for name in names])
     for batch in batches:
         for archive in batch.column("archive").to_pylist():
-            store, path = fs.FileSystem.from_uri(archive)
+            store, path = _store(archive)
             rows, size = [], 0
             with store.open_input_stream(path) as source:
                 for frame, problem in _frames(source):
@@ -236,7 +244,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages of a folder of tables and list what the archives hold."""
     pages = read_table(spark, folder, "pages", ["page_id", "url", "html"])
     records = read_archives(write_archives(pages, new_folder(spark, "warc")))
-    number = lambda column: F.regexp_extract(column, r"^<urn:page:(\d+)>$", 1).try_cast("long")
+    number = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(
         number("record_id").alias("page_id"),
         "payload_bytes",
