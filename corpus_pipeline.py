@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.llm.bpe import encode_documents
-from termstats.llm.decontamination import benchmark_overlaps
+from termstats.llm.decontamination import benchmark_overlaps, plain_text, whole_line_matches
 from termstats.llm.language_id import UNDETERMINED, held_out, identify_language
 from termstats.llm.near_duplicates import near_duplicates
 from termstats.llm.secret_scan import redact, scan_versions
@@ -28,9 +28,15 @@ MIN_LANGUAGE_SCORE = 0.5
 #: as those of the median labelled text of that language.
 MAX_SURPRISE = 2
 
+#: Benchmark items of fewer words tell nothing inside a sentence; they count as a line of their own.
+MIN_ITEM_WORDS = 8
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that no language explains well."""
+    """Drop texts without a letter, and those that no language explains well.
+
+    If no document has a language, there is nothing to compare with and only the former go.
+    """
     found = keep(identify_language(docs, docs.where(~held_out())), "languages")
     usual = (
         found.join(docs.select("doc_id", "lang"), "doc_id")
@@ -39,11 +45,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         .agg(F.percentile_approx("fit", 0.5).alias("usual"))
     )
     rejected = found.join(F.broadcast(usual), "lang_pred", "left").where(
-        (F.col("lang_pred") == UNDETERMINED)
-        | (F.col("score") < MIN_LANGUAGE_SCORE)
-        | (F.col("fit") < MAX_SURPRISE * F.col("usual"))
+        (F.col("lang_pred") != UNDETERMINED)
+        & ((F.col("score") < MIN_LANGUAGE_SCORE) | (F.col("fit") < MAX_SURPRISE * F.col("usual")))
     )
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) | F.col("doc_id").isNull()
+    return docs.where(written).join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +59,12 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    leaks = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold passages of benchmark items, or a line that is a very short item."""
+    items = read_table(spark, sf_dir, "benchmark", ["item_id", "text"])
+    short = F.coalesce(F.size(F.split(plain_text("text"), " ")) < MIN_ITEM_WORDS, F.lit(False))
+    leaks = benchmark_overlaps(docs, items.where(~short)).select("doc_id")
+    leaks = leaks.unionByName(whole_line_matches(docs, items.where(short)).select("doc_id"))
+    return docs.join(leaks.distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
