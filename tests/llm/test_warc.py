@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import struct
 
+import pytest
 import zstandard
 
 from termstats.llm import warc
@@ -25,6 +26,20 @@ def test_pages_round_trip(spark, scratch):
     assert warc.read_archives(warc.write_archives(pages.limit(0), f"file://{scratch}/none")).count() == 0
 
 
+def test_listed_pages_keep_their_ids(spark, scratch):
+    # Negative and repeated ids, and columns whose names the result has too.
+    rows = [(-5, "u", "<p>a</p>", "x"), (-7, "u", "<p>a</p>", "x"), (3, "u", "<p>b</p>", "x"), (3, "u", "<p>b</p>", "x"), (None, "u", None, "x")]
+    spark.createDataFrame(rows, "page_id long, url string, html string, record_type string").write.parquet(f"{scratch}/pages.parquet")
+    found = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc.archived_pages(spark, scratch).collect()]
+    want = [(-5, "response", None, 8), (-7, "revisit", -5, 8), (3, "response", None, 8), (3, "response", None, 8), (None, "response", None, 0)]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+
+
+def test_unsupported_folders_stop_with_a_message():
+    with pytest.raises(ValueError, match="cannot be kept in dbfs:/archives"):
+        warc._store("dbfs:/archives")
+
+
 def _problems(data: bytes) -> list[str | None]:
     return [p if f is None else warc.parse_record(f).get("problem") for f, p in warc._frames(io.BytesIO(data))]
 
