@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.operators.archive import ARCHIVE_COLUMNS, dedup_rows, latest_copies
+from termstats.operators.feed_archive import archive_feed
 from termstats.plans._common import output_dir
 from termstats.sinks import fs
-from termstats.sources.tables import read_posts
+from termstats.sources.tables import read_post_lines, read_posts
 
 # Width of a store bucket in the id's time bits: one day of milliseconds.
 BUCKET_MILLIS = 86_400_000
@@ -114,6 +115,12 @@ def dedup_post_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def build_post_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn the raw feed into a typed archive: the last copy of each post that no notice deletes."""
+    lines = read_post_lines(spark, base_dir, ["line_id", "value"])
+    return archive_feed(lines, output_dir(spark, "post_archive", base_dir))
+
+
 # The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 LATEST_POSTS_SQL = (

@@ -108,12 +108,11 @@ class _Reader:
         return text if is_int else repr(float(text))
 
     def value(self):
-        """Returns (kind, text) with kind in string, number, bool, null, object, array."""
+        """Returns (kind, text) with kind in string, number, bool, null, object, array; an object has its fields for text."""
         self.skip_ws()
         c = self.peek()
         if c == "{":
-            self.obj()
-            return "object", None
+            return "object", self.obj()
         if c == "[":
             self.i += 1
             self.skip_ws()
