@@ -6,7 +6,7 @@
 ``spark-submit termstats/__main__.py JOB ...`` runs a job on a cluster with the submitted settings.
 
 JOB is a function name from ``termstats.plans`` (feed, corpus, authors, archive,
-watchlist, estimates, outputs) or ``termstats.streaming.jobs``; ``--set`` gives its other
+watchlist, estimates, conversations, discovery, outputs) or ``termstats.streaming.jobs``; ``--set`` gives its other
 parameters, such as ``n``, ``n_top`` or ``threshold``. ``--out`` writes the result as
 Parquet, otherwise ``--show`` rows are printed.
 """
@@ -25,6 +25,8 @@ _MODULES = [
     "termstats.plans.archive",
     "termstats.plans.watchlist",
     "termstats.plans.estimates",
+    "termstats.plans.conversations",
+    "termstats.plans.discovery",
     "termstats.plans.outputs",
     "termstats.streaming.jobs",
 ]

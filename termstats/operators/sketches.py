@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstats.operators.counts import split_words
@@ -25,6 +25,29 @@ def approx_distinct(df: DataFrame, col: str, by: list[str] | None = None, rsd: f
     return df.groupBy(*(by or [])).agg(est)
 
 
+#: Size of a daily summary: 2 ** 16 registers of a byte each, for a standard error of 0.4%.
+SUMMARY_REGISTERS_LOG2 = 16
+
+
+def daily_summaries(df: DataFrame, col: str, day_col: str = "day") -> DataFrame:
+    """A summary of the distinct non-null values of ``col`` for each day that has some: ``day, summary``."""
+    known = df.where(F.col(col).isNotNull() & F.col(day_col).isNotNull())
+    return known.groupBy(F.col(day_col).alias("day")).agg(F.hll_sketch_agg(col, SUMMARY_REGISTERS_LOG2).alias("summary"))
+
+
+def distinct_in_periods(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct values of every range of days, from ``summaries (day, summary)`` alone.
+
+    Returns ``first_day, last_day, n`` for each pair of days that have a summary. Periods that
+    begin on the same day grow by one summary at a time.
+    """
+    last = summaries.select(F.col("day").alias("last_day"), "summary")
+    periods = summaries.select(F.col("day").alias("first_day")).join(last, F.col("first_day") <= F.col("last_day"))
+    growing = Window.partitionBy("first_day").orderBy("last_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = F.hll_sketch_estimate(F.hll_union_agg("summary").over(growing))
+    return periods.select("first_day", "last_day", merged.cast("double").alias("n"))
+
+
 def approx_quantiles(
     df: DataFrame, value_col: str, by: list[str], quantiles: dict[str, float], accuracy: int = 10_000
 ) -> DataFrame:

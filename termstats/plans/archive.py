@@ -1,17 +1,12 @@
-"""Archive maintenance jobs: exact de-duplication and a store of the latest copy per post.
-
-The latest-copy store is partitioned by ``id_bucket``, a time bucket computed from
-the post id alone (post ids are snowflake ids, whose high bits are the creation
-time in milliseconds). Every copy of a post therefore lives in one bucket, and a
-batch of new posts touches only the few most recent buckets.
-
-A merge reads just the touched buckets of the current store, unions the incoming
-rows, keeps the latest copy of each post and writes those buckets as a new version
-folder (``v00000002/id_bucket=.../``). Readers take every bucket from the newest
-complete version (``_SUCCESS`` written) that holds it, so a merge costs in
-proportion to the buckets it touches, not to the whole store, and a merge that
-fails part-way leaves the previous versions in force. Re-running a merge with rows
-already applied changes nothing.
+"""Archive maintenance jobs: exact de-duplication, a store of the latest copy per post, the archive of a feed.
+
+The latest-copy store is one Parquet table partitioned by ``id_bucket``, a time bucket computed
+from the post id alone (post ids are snowflake ids, whose high bits are the creation time in
+milliseconds). Every copy of a post therefore lives in one bucket, and a batch of new posts
+touches only the few most recent buckets.
+
+A merge reads just those buckets, saves their new contents beside the store, and then replaces
+them. If it stops in between, the next merge first puts the saved contents in place.
 """
 
 from __future__ import annotations
@@ -37,68 +32,43 @@ def id_bucket(post_id: Column | str = "post_id") -> Column:
     return F.floor(F.shiftright(col, SNOWFLAKE_TIME_SHIFT) / F.lit(BUCKET_MILLIS)).cast("bigint")
 
 
-def _complete_versions(spark: SparkSession, store: str) -> list[str]:
-    names = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
-    return [n for n in names if fs.exists(spark, f"{store.rstrip('/')}/{n}/_SUCCESS")]
+def _saved(store: str) -> str:
+    return f"{store.rstrip('/')}-merge"
 
 
-def _bucket_owners(spark: SparkSession, store: str) -> dict[int, str]:
-    """For each bucket, the newest complete version holding it (from the folder names)."""
-    owners: dict[int, str] = {}
-    for name in _complete_versions(spark, store):
-        for part in fs.child_dirs(spark, f"{store.rstrip('/')}/{name}"):
-            if part.startswith("id_bucket="):
-                owners[int(part.split("=", 1)[1])] = name
-    return owners
+def _put_in_place(spark: SparkSession, store: str) -> None:
+    """Replace the buckets of the store that the saved merge holds."""
+    rows = spark.read.parquet(_saved(store))
+    # Range partitioning gives each task a contiguous slice of (bucket, post_id): few files for
+    # each bucket, a busy bucket spread over many tasks, files sorted by id.
+    ranged = rows.repartitionByRange("id_bucket", "post_id")
+    ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(store)
+    # A new merge replaces this mark together with the saved rows.
+    spark.range(0).write.mode("overwrite").parquet(f"{_saved(store)}/_in_place")
 
 
-def read_store(spark: SparkSession, store: str, buckets: list[int] | None = None) -> DataFrame:
-    """The current contents of the store (optionally only some buckets)."""
-    owners = _bucket_owners(spark, store)
-    if buckets is not None:
-        owners = {b: v for b, v in owners.items() if b in set(buckets)}
-    paths = [f"{store.rstrip('/')}/{v}/id_bucket={b}" for b, v in sorted(owners.items())]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).select(*ARCHIVE_COLUMNS)
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The store's contents."""
+    return spark.read.parquet(store).select(*ARCHIVE_COLUMNS)
 
 
-def upsert_latest(incoming: DataFrame, store: str, key: str = "post_id") -> DataFrame:
+def upsert_latest(incoming: DataFrame, store: str) -> DataFrame:
     """Merge ``incoming`` archive rows into the store at ``store``; return the store's contents.
 
     A newer copy (greater received_at, then greater text) replaces the stored one;
-    an older or equal copy changes nothing.
+    an older or equal copy changes nothing. One merge runs at a time.
     """
     spark = incoming.sparkSession
-    rows = incoming.select(*ARCHIVE_COLUMNS)
-    # The touched buckets are a handful of day numbers, listed on the driver.
-    touched = [r[0] for r in rows.select(id_bucket(key)).distinct().collect()]
-    current = read_store(spark, store, touched)
-    merged = rows if current is None else current.unionByName(rows)
-    latest = latest_copies(merged, key).withColumn("id_bucket", id_bucket(key))
-    versions = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
-    next_no = int(versions[-1][1:]) + 1 if versions else 1
-    target = f"{store.rstrip('/')}/v{next_no:08d}"
-    # Range partitioning gives each task a contiguous slice of (bucket, post_id):
-    # few files per bucket, a busy bucket spread over many tasks, files sorted by id.
-    latest.repartitionByRange("id_bucket", key).write.mode("overwrite").partitionBy("id_bucket").parquet(target)
-    return read_store(spark, store)
-
-
-def compact_store(spark: SparkSession, store: str) -> DataFrame:
-    """Write the store's current contents as one complete version; return them.
-
-    After many small merges each bucket may be owned by a different version; a
-    compacted version owns every bucket again, so readers list one version.
-    Superseded versions are left in place.
-    """
-    current = read_store(spark, store)
-    if current is None:
-        return None
-    versions = [d for d in fs.child_dirs(spark, store) if d.startswith("v") and d[1:].isdigit()]
-    target = f"{store.rstrip('/')}/v{int(versions[-1][1:]) + 1:08d}"
-    rows = current.withColumn("id_bucket", id_bucket("post_id"))
-    rows.repartitionByRange("id_bucket", "post_id").write.mode("overwrite").partitionBy("id_bucket").parquet(target)
+    if fs.exists(spark, f"{_saved(store)}/_SUCCESS") and not fs.exists(spark, f"{_saved(store)}/_in_place"):
+        _put_in_place(spark, store)
+    rows = incoming.select(*ARCHIVE_COLUMNS, id_bucket("post_id").alias("id_bucket"))
+    if fs.exists(spark, store):
+        # The touched buckets are a handful of day numbers, listed on the driver.
+        touched = [r[0] for r in rows.select("id_bucket").distinct().collect()]
+        stored = spark.read.parquet(store).where(F.col("id_bucket").isin(touched))
+        rows = rows.unionByName(stored.withColumn("id_bucket", F.col("id_bucket").cast("bigint")))
+    latest_copies(rows).write.mode("overwrite").parquet(_saved(store))
+    _put_in_place(spark, store)
     return read_store(spark, store)
 
 

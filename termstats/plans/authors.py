@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termstats.operators import sessions
 from termstats.operators.counts import count_terms as count_values
 from termstats.operators.ranking import top_n
 from termstats.operators.stats import distinct_posts_per_user
@@ -40,6 +41,11 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_report(read_posts(spark, base_dir, ["created_at", "received_at"]))
 
 
+def author_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sittings of each author, cut at pauses of over 30 minutes: ``user_id, session_start, session_end, posts``."""
+    return sessions.author_sessions(read_posts(spark, base_dir, ["user_id", "post_id", "created_at"]), gap_minutes)
+
+
 # The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 COUNT_TERMS_SQL = "SELECT handle AS term, count(*) AS cnt FROM posts GROUP BY handle"
@@ -59,3 +65,10 @@ LATE_ARRIVAL_REPORT_SQL = (
     "CAST(trunc(max(epoch_us(received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS max_delay_s "
     "FROM posts GROUP BY 1"
 )
+AUTHOR_SESSIONS_SQL = (
+    "WITH cut AS (SELECT user_id, post_id, created_at, CASE WHEN created_at <= lag(created_at) OVER w + INTERVAL 30 MINUTE "
+    "THEN 0 ELSE 1 END AS opens FROM posts WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY created_at)), "
+    "numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY created_at RANGE UNBOUNDED PRECEDING) AS n FROM cut) "
+    "SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(DISTINCT post_id) AS posts "
+    "FROM numbered GROUP BY user_id, n"
+)

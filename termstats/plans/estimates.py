@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termstats.functions.text import token_count, utc_day
 from termstats.operators import sketches as S
 from termstats.operators.counts import distinct_words, split_words
+from termstats.plans._common import output_dir
 from termstats.sources.tables import read_posts, read_watch_terms
 
 
@@ -47,3 +48,11 @@ def approx_word_counts(
 def sampled_word_counts(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Word counts estimated from a 1% Bernoulli sample of archive rows: ``term, est_cnt``."""
     return S.sampled_counts(read_posts(spark, base_dir, ["text"]), fraction, seed)
+
+
+def unique_authors_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of authors of every range of days, from one written summary a day: ``first_day, last_day, users``."""
+    path = output_dir(spark, "daily_authors", base_dir)
+    posts = read_posts(spark, base_dir, ["user_id", "created_at"]).select(utc_day("created_at").alias("day"), "user_id")
+    S.daily_summaries(posts, "user_id").write.mode("overwrite").parquet(path)
+    return S.distinct_in_periods(spark.read.parquet(path)).withColumnRenamed("n", "users")

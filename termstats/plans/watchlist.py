@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termstats.functions.text import utc_day
 from termstats.operators import matching as M
+from termstats.operators import phrases
 from termstats.operators.counts import word_counts
 from termstats.operators.ranking import sort_by_count as rank_all
 from termstats.operators.ranking import top_n, top_n_per_group
@@ -110,6 +111,11 @@ def phrase_matches_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.phrase_matches_normalized(word_counts(_texts(spark, base_dir)), read_watch_terms(spark, base_dir))
 
 
+def multiword_phrase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every watch entry counted as a phrase of one or more words: ``entry_no, term, cnt``."""
+    return phrases.multiword_phrase_counts(read_posts(spark, base_dir, ["text"]), read_watch_terms(spark, base_dir))
+
+
 # The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 READ_PHRASES_SQL = "SELECT entry_no, term FROM watch_terms"

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from termstats.operators.archive import dedup_rows, latest_copies
-from termstats.plans.archive import _bucket_owners, compact_store, id_bucket, read_store, upsert_latest
+from termstats.plans import archive
+from termstats.plans.archive import id_bucket, read_store, upsert_latest
 from termstats.sources.tables import POSTS_SCHEMA
 
 
@@ -44,39 +46,32 @@ def test_upsert_replaces_only_with_newer_copies(spark, scratch):
     assert _state(read_store(spark, store)) == state
 
 
+def _files(store, day):
+    return sorted(os.listdir(os.path.join(store, f"id_bucket={day}")))
+
+
 def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     store = os.path.join(scratch, "store")
     upsert_latest(_rows(spark, [(P1, "a", 1), (P2, "b", 1)]), store)
+    first, second = _files(store, 5000), _files(store, 5001)
     upsert_latest(_rows(spark, [(P3, "c", 1)]), store)
-    newest = sorted(os.listdir(store))[-1]
-    assert [d for d in os.listdir(os.path.join(store, newest)) if d.startswith("id_bucket=")] == ["id_bucket=5001"]
+    assert _files(store, 5000) == first and _files(store, 5001) != second
     assert _state(read_store(spark, store)) == [(P1, "a", 1), (P2, "b", 1), (P3, "c", 1)]
     assert spark.range(1).select(id_bucket(F.lit(P3))).first()[0] == 5001
 
 
-def test_dedup_keeps_corrections(spark):
-    df = _rows(spark, [(1, "a", 1), (1, "a", 1), (1, "b", 2)])
-    assert _state(dedup_rows(df)) == [(1, "a", 1), (1, "b", 2)]
-
-
-def test_incomplete_version_is_ignored(spark, scratch):
+def test_an_interrupted_merge_is_finished_by_the_next(spark, scratch, monkeypatch):
     store = os.path.join(scratch, "store")
     upsert_latest(_rows(spark, [(P1, "a", 1)]), store)
-    # A merge that died before committing leaves a version folder without _SUCCESS.
-    broken = os.path.join(store, "v00000002", "id_bucket=5000")
-    _rows(spark, [(P1, "lost", 9)]).write.parquet(broken)
-    os.remove(os.path.join(broken, "_SUCCESS"))
+    with monkeypatch.context() as patch:
+        patch.setattr(archive, "_put_in_place", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert_latest(_rows(spark, [(P1, "new", 2)]), store)
     assert _state(read_store(spark, store)) == [(P1, "a", 1)]
     upsert_latest(_rows(spark, [(P2, "b", 1)]), store)
-    assert sorted(os.listdir(store))[-1] == "v00000003"
-    assert _state(read_store(spark, store)) == [(P1, "a", 1), (P2, "b", 1)]
+    assert _state(read_store(spark, store)) == [(P1, "new", 2), (P2, "b", 1)]
 
 
-def test_compaction_keeps_contents_in_one_version(spark, scratch):
-    store = os.path.join(scratch, "store")
-    upsert_latest(_rows(spark, [(P1, "a", 1)]), store)
-    upsert_latest(_rows(spark, [(P2, "b", 1)]), store)
-    before = _state(read_store(spark, store))
-    assert len(set(_bucket_owners(spark, store).values())) == 2
-    assert _state(compact_store(spark, store)) == before
-    assert set(_bucket_owners(spark, store).values()) == {"v00000003"}
+def test_dedup_keeps_corrections(spark):
+    df = _rows(spark, [(1, "a", 1), (1, "a", 1), (1, "b", 2)])
+    assert _state(dedup_rows(df)) == [(1, "a", 1), (1, "b", 2)]
