@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.llm.tables import read_documents
-from termstats.sinks.steps import new_folder
+from termstats.session import work_dir
 
 
 class Rule(NamedTuple):
@@ -145,8 +145,11 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document of a folder of tables: counts, a digest of the base findings, and all spans."""
-    found = scan_versions(read_documents(spark, folder), ["doc_id"], new_folder(spark, "secret-ledger"))
+    """Secrets in each document of a folder of tables: counts, a digest of the base findings, and all spans.
+
+    The ledger stays in the shared folder, so that another run scans only texts that are new.
+    """
+    found = scan_versions(read_documents(spark, folder), ["doc_id"], work_dir(spark, "secret-ledger"))
     counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(_of_kinds(*BASE_KINDS)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")

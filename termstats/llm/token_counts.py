@@ -1,9 +1,10 @@
 """Counting the tokens of texts without encoding the same word twice.
 
 Words are looked up in two tiers, both inside the task that reads the text, so no word is
-ever shuffled. First comes a compact table of the corpus's most frequent words, sent to
-every worker: their 64-bit hashes, sorted, and their numbers of tokens. Words not in it are
-encoded by the tokenizer library and remembered by the worker.
+ever shuffled. First comes a compact table of words that are frequent in a small sample, sent
+to every worker: their 64-bit hashes, sorted, and their numbers of tokens. Words not in it are
+encoded by the tokenizer library and remembered by the worker. The sample changes the speed,
+never a count.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from termstats.llm.words import chunks, split_words
 #: Token budget of a training sequence.
 LIMIT = 2048
 
-#: Words in the table that every worker gets (ten bytes each), and how many of its most
-#: frequent words each task proposes for it. They change the speed, never a count.
+#: Words in the table that every worker gets (ten bytes each), documents that they are taken
+#: from, and how many of its most frequent words each task proposes.
 TABLE_WORDS = 65_536
-PROPOSED_WORDS = 8_192
+SAMPLE_DOCUMENTS = 1_000
+PROPOSED_WORDS = 4_096
 
 #: Other words that a worker remembers before it starts anew, about 100 bytes each.
 REMEMBERED_WORDS = 500_000
@@ -49,10 +51,13 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(documents: DataFrame) -> list[str]:
-    """At most ``TABLE_WORDS`` frequent words of the corpus."""
-    proposed = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(_propose, "word binary, n long")
-    top = proposed.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(TABLE_WORDS)
-    return [row[0] for row in top.select(F.col("word").cast("string")).collect()]
+    """At most ``TABLE_WORDS`` words that are frequent in about ``SAMPLE_DOCUMENTS`` documents."""
+    share = min(1.0, SAMPLE_DOCUMENTS / max(documents.count(), 1))
+    sample = documents.sample(share, seed=1).select(F.col("text").cast("binary").alias("text"))
+    counts: Counter[bytes] = Counter()
+    for word, n in sample.mapInArrow(_propose, "word binary, n long").toLocalIterator():
+        counts[bytes(word)] += n
+    return [word.decode() for word, _ in counts.most_common(TABLE_WORDS)]
 
 
 @lru_cache(maxsize=2)

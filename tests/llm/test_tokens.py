@@ -48,3 +48,8 @@ def test_documents_and_counts(library, odd, odd_rows, nothing):
     assert sorted((r.doc_id or -1, r.n_tokens) for r in counted) == expected
     assert all(r.over_limit == (r.n_tokens > 100) for r in counted)
     assert encode_documents(nothing).count() == count_tokens(nothing).count() == 0
+
+
+def test_counts_need_no_shuffle(odd):
+    plan = count_tokens(odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan and "Sort" not in plan
