@@ -28,9 +28,9 @@ from termstats.sources.tables import read_table
 
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Longest piece, and longest run of bytes that is cut into pieces at once; longer words are
-#: scored in parts, so that their probabilities stay above the smallest number.
-MAX_PIECE, MAX_RUN = 8, 32
+#: Longest run of bytes that is cut into pieces at once; longer words are learnt and scored in
+#: parts, so that their probabilities stay above the smallest number.
+MAX_RUN = 32
 
 #: For each language, about how many labelled documents to learn from, at most, and how many of
 #: their most frequent words.
@@ -51,7 +51,7 @@ _NUMBER = regex.compile(r"\p{N}")
 def read_pieces(path: str | None = None) -> list[bytes]:
     """The pieces of a rank file, by default ``$TOKENIZER_DIR/byte_bpe_multi_50k.tiktoken``."""
     lines = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)).read_bytes().splitlines()
-    return [p for line in lines if line and len(p := base64.b64decode(line.split()[0])) <= MAX_PIECE]
+    return [base64.b64decode(line.split()[0]) for line in lines if line]
 
 
 def _letters(word: str) -> bytes:
@@ -60,20 +60,30 @@ def _letters(word: str) -> bytes:
     return b" " + found.encode() if found else b""
 
 
+def _runs(letters: bytes) -> list[bytes]:
+    return [letters[k : k + MAX_RUN] for k in range(0, len(letters), MAX_RUN)]
+
+
 def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
+def _longer(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Hashes of byte strings that are longer by one byte."""
+    return (hashes + following + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+
 @dataclass
 class PieceModel:
     """Piece probabilities of several languages, and the scores of words seen before.
 
-    ``pieces`` holds the bytes of each piece, packed into a sorted 64-bit integer.
+    ``pieces`` holds the sorted 64-bit hashes of the pieces, ``longest`` the size of the longest.
     """
 
     languages: list[str]
     pieces: np.ndarray
     probability: np.ndarray
+    longest: int
     known: dict[int, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
 
@@ -90,11 +100,11 @@ class PieceModel:
         width = int(lengths.max())
         padded = np.frombuffer(b"".join([r.ljust(width, b"\0") for r in runs]), dtype=np.uint8).reshape(-1, width)
         grid = np.ascontiguousarray(padded.T).astype(np.uint64)
-        packed, steps = np.zeros_like(grid), []
-        for size in range(1, min(width, MAX_PIECE) + 1):
-            packed = packed[(size > 1) :] | (grid[: width - size + 1] << np.uint64(8 * (size - 1)))
-            end, row = np.nonzero(self.seen[_slot(packed)])
-            keys = packed[end, row]
+        hashes, steps = np.zeros_like(grid), []
+        for size in range(1, min(width, self.longest) + 1):
+            hashes = _longer(hashes[: width - size + 1], grid[size - 1 :])
+            end, row = np.nonzero(self.seen[_slot(hashes)])
+            keys = hashes[end, row]
             at = np.minimum(np.searchsorted(self.pieces, keys), len(self.pieces) - 1)
             hit = np.flatnonzero(self.pieces[at] == keys)
             end, row, at = end[hit], row[hit], at[hit]
@@ -130,9 +140,9 @@ class PieceModel:
                 letters = _letters(spelled)
                 rows[i] = self.known[int(hashes[i])] = used
                 self.scores[used] = 0
-                for k in range(0, len(letters), MAX_RUN):
-                    runs.append(letters[k : k + MAX_RUN])
-                    owner.append(used)
+                own = _runs(letters)
+                runs += own
+                owner += [used] * len(own)
                 self.scores[used, size:] = bool(letters), 0 if _NUMBER.search(spelled) else len(letters)
                 used += 1
             order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
@@ -143,9 +153,12 @@ class PieceModel:
         return self.scores[rows]
 
 
-def _pack(piece: bytes) -> int:
-    """A piece's last byte comes first, as ``PieceModel.lattice`` packs them."""
-    return int.from_bytes(piece, "big")
+def _hash(piece: bytes) -> np.uint64:
+    """The hash of a piece, as ``PieceModel.lattice`` makes it byte by byte."""
+    out = np.zeros(1, dtype=np.uint64)
+    for value in piece:
+        out = _longer(out, np.uint64(value))
+    return out[0]
 
 
 def fit_piece_model(words: pd.DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> PieceModel:
@@ -154,18 +167,18 @@ def fit_piece_model(words: pd.DataFrame, pieces: list[bytes], rounds: int = ROUN
     Each round counts how often a piece is expected in the words over all segmentations, by a
     forward and a backward pass. Unseen pieces keep a small share.
     """
-    packed = np.unique(np.array([_pack(p) for p in pieces], dtype=np.uint64))
+    hashed = np.unique(np.array([_hash(p) for p in pieces], dtype=np.uint64))
     languages = sorted(words["lang"].unique())
-    model = PieceModel(languages, packed, np.zeros((len(packed), len(languages))))
+    model = PieceModel(languages, hashed, np.zeros((len(hashed), len(languages))), max(map(len, pieces)))
     for k, language in enumerate(languages):
         own = words[words["lang"] == language]
-        pairs = [(r[:MAX_RUN], n) for r, n in zip(map(_letters, own["word"]), own["n"]) if r]
+        pairs = [(run, n) for letters, n in zip(map(_letters, own["word"]), own["n"]) for run in _runs(letters)]
         if not pairs:
-            model.probability[:, k] = 1 / len(packed)
+            model.probability[:, k] = 1 / len(hashed)
             continue
         lengths, steps = model.lattice([r for r, _ in pairs])
         weight = np.array([n for _, n in pairs], dtype=float)
-        share, rows = np.full(len(packed), 1 / len(packed)), np.arange(len(pairs))
+        share, rows = np.full(len(hashed), 1 / len(hashed)), np.arange(len(pairs))
         for _ in range(rounds + 1):
             forward, backward = np.zeros((2, int(lengths.max()) + 1, len(pairs)))
             forward[0] = 1
@@ -196,8 +209,7 @@ def training_words(labelled: DataFrame) -> pd.DataFrame:
     counted = (
         labelled.join(F.broadcast(shares), "lang")
         .where(draw < F.col("share"))
-        .select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
-        .where("word != '' AND length(word) <= 64")
+        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(rf"\S{{1,{2 * MAX_RUN}}}"), F.lit(0))).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
