@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.llm.tables import read_documents
-from termstats.llm.words import chunks, split_words
+from termstats.llm.words import chunks, release_memory, split_words
 from termstats.sinks.steps import keep
 from termstats.sources.tables import read_table
 
@@ -242,6 +242,7 @@ def _identify(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     [part.column("doc_id"), pa.array(named, pa.string()), pa.array(score), pa.array(fit)],
                     ["doc_id", "lang_pred", "score", "fit"],
                 )
+        release_memory()
 
     return identify
 

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termstats.llm.tables import read_documents
-from termstats.llm.words import chunks, mix, split_words, windows
+from termstats.llm.words import chunks, mix, release_memory, split_words, windows
 from termstats.operators.components import connected_components
+from termstats.operators.joins import bounded_broadcast
 from termstats.sinks.steps import keep
 
 SHINGLE_WORDS = 5
@@ -78,6 +79,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
             )
+    release_memory()
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +96,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys[:, begin:end] = part.sum(axis=1, keepdims=True) - part + place[begin:end]
         nodes = np.repeat(batch.column("node").to_numpy(), VALUES)
         yield pa.RecordBatch.from_arrays([pa.array(mix(keys).ravel().view(np.int64)), pa.array(nodes)], ["key", "node"])
+    release_memory()
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +107,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             names = ["node", "cluster", "block", "blocks"]
             yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(sets, pa.binary())], [*names, "shingles"])
+    release_memory()
 
 
 def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -114,7 +118,7 @@ def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.n
     rows, column = rows[common], (np.cumsum(counts > 1) - 1)[column[common]]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
-    out, width = np.zeros((len(left), len(right)), dtype=np.float32), 4096
+    out, width = np.zeros((len(left), len(right)), dtype=np.float32), 1024
     for begin in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [begin, begin + width])
         has = np.zeros((len(sets), width), dtype=np.float32)
@@ -181,14 +185,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     members = clusters.join(nodes.select("node", "size"), "node")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum(F.col("size") + 200) / BLOCK_SIZE).cast("int").alias("blocks"))
-    members = (
+    members = keep(
         members.join(blocks, "cluster")
         .select("node", "cluster", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-        .distinct()
+        .distinct(),
+        "members",
     )
     sets = (
         documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-        .join(members, "node")
+        .join(bounded_broadcast(members), "node")  # four numbers a row; texts stay where they are if they are few
         .mapInArrow(_with_sets, "node long, cluster long, block int, blocks int, shingles binary")
     )
     links = (

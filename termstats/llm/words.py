@@ -168,6 +168,11 @@ def windows(words: Words, length: int, whole_if_shorter: bool = False) -> tuple[
     return runs(words, begin, end), begin, bounds
 
 
+def release_memory() -> None:
+    """Hand back what a task no longer needs; workers live on and share the executor's memory."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a record batch into runs of rows whose texts have about ``size`` bytes together."""
     if not batch.num_rows:
