@@ -7,11 +7,13 @@
    each chunk is indexed once for every value that may be wrong. Each pair within the
    distance thereby shares a key. At a similarity of 0.85 more than 23 values differ about
    once in 100,000 pairs.
-3. Nodes that share a key are joined through the smallest node of the key, never pair by
-   pair; what hangs together is a cluster. Clusters are cut into blocks of bounded size,
-   and each pair of blocks is compared on the full shingle sets.
-4. A pair of blocks returns a spanning forest of its links, not the links. Components of
-   those forests are the result, the same as if all links had been listed.
+3. Nodes that share a key are compared by their signatures, and those within the distance hang
+   together as a cluster. Keys with the same nodes are compared once; a key with very many
+   nodes is cut into blocks, and each two blocks meet in a task of their own.
+4. Clusters are cut into blocks of bounded size as well, and each pair of blocks is compared
+   on the full shingle sets.
+5. Both comparisons return a spanning forest of the links they find, not the links. Components of
+   the last forests are the result, the same as if all links had been listed.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ VALUES = 64
 CHUNKS = 12
 MAX_DISTANCE = 2 * CHUNKS - 1
 
+#: Nodes of a key that are compared at once with each other or with as many more.
+KEY_BLOCK = 4_096
+
 #: Shingles (and 200 for each document) that one block of a cluster holds on average.
 BLOCK_SIZE = 250_000
 
@@ -99,6 +104,66 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     release_memory()
 
 
+def _differences(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many values signatures differ from others."""
+    eights = (signatures != others).view(np.uint64).sum(axis=1, dtype=np.uint64)  # each byte counts up to 8
+    return (eights * np.uint64(0x0101010101010101)) >> np.uint64(56)
+
+
+def _connect(signatures: np.ndarray) -> np.ndarray:
+    """For each signature the first one that steps of at most ``MAX_DISTANCE`` lead to.
+
+    Signatures that already hang together are not compared again, so near copies of one text
+    take one pass and not one for each of them.
+    """
+    label = np.arange(len(signatures))
+    for k in range(len(signatures) - 1):
+        apart = k + 1 + np.flatnonzero(label[k + 1 :] != label[k])
+        if not len(apart):
+            if (label == label[k]).all():
+                break
+            continue
+        near = apart[_differences(signatures[apart], signatures[k]) <= MAX_DISTANCE]
+        if len(near):
+            joined = np.unique(np.append(label[near], label[k]))
+            label[np.isin(label, joined)] = joined[0]
+    return label
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted rows into tables that split no ``group``."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        group = table.column("group").to_numpy()
+        last = int(np.argmax(group == group[-1]))
+        if last:
+            yield table.slice(0, last)
+        rest = table.slice(last)
+    if rest is not None:
+        yield rest
+
+
+def _compare_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the nodes of each group whose signatures are within the distance, as a forest."""
+    for rows in _whole_groups(batches):
+        nodes, group = rows.column("node").to_numpy(), rows.column("group").to_numpy()
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, VALUES)
+        begin = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        size = np.diff(np.append(begin, len(group)))
+        hub = np.repeat(begin, size)
+        far = _differences(signatures, signatures[hub]) > MAX_DISTANCE
+        for k in np.flatnonzero(np.logical_or.reduceat(far, begin)).tolist():
+            own = slice(begin[k], begin[k] + size[k])
+            hub[own] = begin[k] + _connect(signatures[own])
+        found = hub != np.arange(len(hub))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.array(nodes[hub[found]])], ["node", "hub"])
+    release_memory()
+
+
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the texts by their shingle sets."""
     for batch in batches:
@@ -156,10 +221,34 @@ def shingle_signatures(documents: DataFrame) -> DataFrame:
 
 
 def candidate_edges(nodes: DataFrame) -> DataFrame:
-    """Join nodes that share a key to the smallest node of the key."""
+    """Link nodes that share a key and whose signatures are within the distance.
+
+    Takes ``node`` and ``signature``. Returns ``node, hub``, enough links to connect all such nodes.
+    """
     keys = nodes.select("node", "signature").mapInArrow(_index, "key long, node long")
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    return keys.join(hubs.select("key", "hub"), "key").where("node != hub").select("node", "hub").distinct()
+    groups = (
+        keys.groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b"), F.bit_xor(F.xxhash64("node")).alias("c"))
+        .where("a < b")
+        .groupBy("size", "a", "b", "c")  # keys with the same nodes would find the same links
+        .agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("size") / KEY_BLOCK).cast("int").alias("blocks"))
+    )
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block"))
+    )
+    return (
+        keys.join(groups, "key")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .select("node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"))
+        .join(nodes.select("node", "signature"), "node")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(_compare_signatures, "node long, hub long")
+        .distinct()
+    )
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ at the end; they are the same in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -169,8 +170,14 @@ def windows(words: Words, length: int, whole_if_shorter: bool = False) -> tuple[
 
 
 def release_memory() -> None:
-    """Hand back what a task no longer needs; workers live on and share the executor's memory."""
+    """Hand back what a task no longer needs; workers live on and share the executor's memory.
+
+    The C library keeps freed memory for itself unless told otherwise; only glibc can be told.
+    """
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

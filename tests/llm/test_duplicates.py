@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from termstats.llm import near_duplicates as near
 from termstats.operators.components import connected_components
@@ -58,6 +60,36 @@ def test_near_duplicates_equal_brute_force(spark, prose, monkeypatch):
     assert len({c for _, c in expected.values()}) < len(expected)
 
 
+def test_pages_of_one_template_form_no_cluster(spark):
+    # Made-up pages that share 37% of their signature values, and a near copy of every tenth.
+    draw = np.random.default_rng(3)
+    template = draw.integers(0, 1 << 16, near.VALUES, dtype=np.uint16)
+    pages = draw.integers(0, 1 << 16, (1500, near.VALUES), dtype=np.uint16)
+    pages = np.where(draw.random(pages.shape) < 0.61, template, pages)
+    pages[::10, :] = pages[1::10, :]
+    pages[::10, : near.MAX_DISTANCE] += 1
+    apart = (pages[:, None, :] != pages[None, :, :]).sum(axis=2)
+    close = [(int(a), int(b)) for a, b in np.argwhere(apart <= near.MAX_DISTANCE) if a < b]
+    rows = [(k, bytearray(p.tobytes())) for k, p in enumerate(pages)]
+    nodes = spark.createDataFrame(rows, "node long, signature binary")
+    for size in (near.KEY_BLOCK, 100):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(near, "KEY_BLOCK", size)
+            edges = [tuple(r) for r in near.candidate_edges(nodes).collect()]
+        assert _components(edges, range(1500)) == _components(close, range(1500))
+    assert 150 <= len(close) < 1500
+
+
+def test_signatures_connect_through_others():
+    steps = np.zeros((40, near.VALUES), dtype=np.uint16)
+    for k in range(40):
+        steps[k, : 20 * (k % 4)] = 1 + k % 4  # four values of a kind, 20 or more apart
+        steps[k, 63] = k
+    apart = (steps[:, None, :] != steps[None, :, :]).sum(axis=2) <= near.MAX_DISTANCE
+    expected = _components([(int(a), int(b)) for a, b in np.argwhere(apart) if a < b], range(40))
+    assert dict(enumerate(near._connect(steps).tolist())) == expected
+
+
 def test_blocks_of_a_cluster_find_the_same_links(spark):
     # Each text differs from the one before it by one word, so links form a chain.
     words, rows = [f"v{k}" for k in range(120)], []
