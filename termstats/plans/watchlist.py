@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termstats.functions.text import utc_day
 from termstats.operators import matching as M
-from termstats.operators import phrases
+from termstats.operators import phrases, suggestions
+from termstats.operators.archive import latest_copies
 from termstats.operators.counts import word_counts
 from termstats.operators.ranking import sort_by_count as rank_all
 from termstats.operators.ranking import top_n, top_n_per_group
 from termstats.plans import _sql as S
 from termstats.plans._common import output_dir
 from termstats.sinks.files import read_ranked, write_ranked
+from termstats.sinks.steps import keep
 from termstats.sources.tables import read_posts, read_watch_terms
 
 
@@ -116,6 +118,12 @@ def multiword_phrase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return phrases.multiword_phrase_counts(read_posts(spark, base_dir, ["text"]), read_watch_terms(spark, base_dir))
 
 
+def watch_list_suggestions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For each watch-list, the ten unlisted hashtags and handles that keep most company with its entries."""
+    posts = latest_copies(read_posts(spark, base_dir, ["post_id", "received_at", "text"])).select("post_id", "text")
+    return suggestions.watch_list_suggestions(keep(posts, "latest-texts"), read_watch_terms(spark, base_dir), n)
+
+
 # The result stated in SQL (DuckDB over the tables as views) ---------------------
 
 READ_PHRASES_SQL = "SELECT entry_no, term FROM watch_terms"
@@ -193,3 +201,19 @@ PHRASE_COOCCURRENCE_BY_DAY_SQL = (
     "SELECT a.day, a.term AS term_a, b.term AS term_b, count(DISTINCT a.post_id) AS posts "
     "FROM m a JOIN m b ON a.rid = b.rid AND a.term < b.term GROUP BY a.day, a.term, b.term"
 )
+WATCH_LIST_SUGGESTIONS_SQL = (
+    "WITH latest AS (SELECT * FROM posts QUALIFY row_number() OVER "
+    "(PARTITION BY post_id ORDER BY received_at DESC, text DESC NULLS LAST) = 1), "
+    f"uses AS (SELECT post_id, unnest({S.TOKENS}) AS word FROM latest), "
+    f"w AS (SELECT DISTINCT post_id, {_NORM.format(x='word')} AS term FROM uses), "
+    f"entries AS (SELECT DISTINCT list_name, {_NORM.format(x='term')} AS term FROM watch_terms), "
+    "l AS (SELECT DISTINCT list_name, post_id FROM w JOIN entries USING (term) WHERE term <> ''), "
+    "t AS (SELECT * FROM w WHERE term[1] IN ('#', '@') AND length(term) > 1 AND term NOT IN (SELECT term FROM entries)), "
+    "p AS (SELECT count(*) AS p FROM latest), c AS (SELECT term, count(*) AS c FROM t GROUP BY term), "
+    "e AS (SELECT list_name, count(*) AS e FROM l GROUP BY list_name), "
+    "b AS (SELECT list_name, term, count(*) AS b FROM l JOIN t USING (post_id) GROUP BY ALL), "
+    "s AS (SELECT list_name, term, b AS posts, b * ln(b * p / (c * e)) AS strength "
+    "FROM b JOIN c USING (term) JOIN e USING (list_name), p WHERE b * p > c * e) "
+    "SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY strength DESC, term) AS rank, term, posts, strength "
+    "FROM s QUALIFY rank <= 10"
+)
