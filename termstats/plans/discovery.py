@@ -16,7 +16,8 @@ from termstats.sources.tables import read_posts, read_watch_terms
 def search_posts(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Index the latest copy of each post and answer every watch entry with its ten most relevant posts."""
     index = output_dir(spark, "search_index", base_dir)
-    search.write_search_index(latest_copies(read_posts(spark, base_dir, ["post_id", "received_at", "text"])), index)
+    posts = latest_copies(read_posts(spark, base_dir, ["post_id", "received_at", "text"])).select("post_id", "text")
+    search.write_search_index(keep(posts, "latest-texts"), index)
     return search.search(spark, index, read_watch_terms(spark, base_dir), n)
 
 

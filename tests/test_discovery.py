@@ -13,9 +13,12 @@ import numpy as np
 import pytest
 from text_oracle import tokens
 
+from termstats.operators import influence, topics
 from termstats.operators.bursts import hashtag_bursts
 from termstats.operators.influence import account_influence
+from termstats.operators.counts import ngram_counts
 from termstats.operators.phrases import multiword_phrase_counts
+from termstats.operators.search import search, write_search_index
 from termstats.operators.sessions import author_sessions
 from termstats.operators.topics import assign_topics
 from termstats.plans import conversations, discovery, estimates, watchlist
@@ -56,6 +59,7 @@ def test_influence_of_accounts(spark, sf0001):
     _assert_scores(conversations.account_influence(spark, sf0001), posts)
 
 
+
 def _phrase_counts(texts, entries):
     split = [tokens(text) for text in texts]
     out = []
@@ -141,6 +145,7 @@ def test_topics_share_words(spark, sf001):
     assert sum(n / total * math.log(n * total / (by_topic[topic] * held[token])) for (topic, token), n in pairs.items()) >= 0.2
 
 
+
 def test_topics_of_few_posts(spark):
     few = spark.createDataFrame([(1, None), (2, ""), (3, " "), (4, "one two")], "post_id long, text string")
     assert [r.post_id for r in assign_topics(few).where("topic IS NOT NULL").collect()] == [4]
@@ -157,3 +162,23 @@ def test_authors_of_any_period(spark, sf001):
     assert got.keys() == {(a, b) for a in days for b in days if a <= b}
     for (first, last), n in got.items():
         assert n == pytest.approx(len(set().union(*(users[d] for d in days if first <= d <= last))), rel=0.02)
+
+
+@pytest.fixture()
+def one_part(spark):
+    """A session that puts all shuffled rows into one part, unless told how many."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    yield spark
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_search_index_has_parts_of_bounded_size(one_part, scratch):
+    text = "array_join(transform(sequence(1, 100), k -> concat('w', (id * 7 + k * k) % 5000)), ' ')"
+    posts = one_part.range(0, 25_000, 1, 1).selectExpr("id AS post_id", f"{text} AS text")
+    write_search_index(posts, scratch)
+    words = one_part.read.parquet(f"{scratch}/words")
+    sizes = [r["count"] for r in words.groupBy(words["_metadata.file_path"]).count().collect()]
+    assert words.agg({"uses": "sum"}).first()[0] == 2_500_000 and max(sizes) <= 1_200_000
+    found = search(one_part, scratch, one_part.createDataFrame([("w1",), ("none",)], "term string"), 3).collect()
+    assert sorted((r.term, r.rank) for r in found) == [("w1", 1), ("w1", 2), ("w1", 3)]
