@@ -43,10 +43,13 @@ def account_influence(posts: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     Starting anew reaches all accounts alike, so scores are in proportion to the visits
     of readers who set out once from each account and stop at dead ends. Each round moves these
     readers one mention on; few are left after some rounds, as most accounts mention nobody.
+
+    Every join is by sorted parts: each side has a row for each account, and in every round a
+    broadcast would collect them all in one place.
     """
     links = mention_links(posts)
     out = links.groupBy("author").agg((DAMPING / F.count("*")).alias("share"))
-    links = keep(links.join(out, "author"), "mentions")
+    links = keep(links.join(out.hint("merge"), "author"), "mentions")
     accounts = links.groupBy(F.col("account").alias("handle")).agg(F.count("*").alias("mentioned_by"))
     accounts = accounts.unionByName(links.select(F.col("author").alias("handle"), F.lit(0).cast("bigint").alias("mentioned_by")).distinct())
     accounts = keep(accounts.groupBy("handle").agg(F.max("mentioned_by").alias("mentioned_by")), "accounts")
@@ -55,9 +58,9 @@ def account_influence(posts: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     rounds = [moving]
     # An account has one visit at least, and those who move on decay by DAMPING a round.
     while (moving.agg(F.max("visits")).first()[0] or 0.0) * DAMPING / (1 - DAMPING) > tolerance / 2:
-        passed = links.join(moving.withColumnRenamed("handle", "author"), "author")
+        passed = links.join(moving.withColumnRenamed("handle", "author").hint("merge"), "author")
         moving = keep(passed.groupBy(F.col("account").alias("handle")).agg(F.sum(F.col("share") * F.col("visits")).alias("visits")), "visits")
         rounds.append(moving)
     visits = keep(reduce(DataFrame.unionByName, rounds).groupBy("handle").agg(F.sum("visits").alias("visits")), "influence")
     total = visits.agg(F.sum("visits")).first()[0] or 1.0
-    return accounts.join(visits, "handle").select("handle", "mentioned_by", (F.col("visits") / total).alias("score"))
+    return accounts.join(visits.hint("merge"), "handle").select("handle", "mentioned_by", (F.col("visits") / total).alias("score"))

@@ -59,6 +59,15 @@ def test_influence_of_accounts(spark, sf0001):
     _assert_scores(conversations.account_influence(spark, sf0001), posts)
 
 
+def test_influence_collects_no_accounts(spark, monkeypatch):
+    rows = [("@a", "@b"), ("@b", "@c @a"), ("@c", "@a")]
+    plans, keep = [], influence.keep
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(influence, "keep", lambda df, name: plans.append(plan(df)) or keep(df, name))
+    scores = account_influence(spark.createDataFrame(rows, "handle string, text string"))
+    assert len(plans) > 3 and not any("Broadcast" in p for p in [*plans, plan(scores)])
+    _assert_scores(scores, rows)
+
 
 def _phrase_counts(texts, entries):
     split = [tokens(text) for text in texts]
