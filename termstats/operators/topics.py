@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termstats.functions.text import tokens
 from termstats.operators.counts import split_words
+from termstats.operators.parts import parts
 from termstats.operators.ranking import top_n_per_group
 
 #: Buckets that words are hashed to; the centres of all topics together have this many values each.
@@ -18,6 +19,9 @@ FEATURES = 1 << 14
 #: Words in fewer posts say nothing about a topic.
 MIN_POSTS = 20
 
+#: Posts whose word vectors a task holds and reads anew in each round of clustering, at most.
+PART_POSTS = 200_000
+
 
 def assign_topics(posts: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     """Add ``topic``, a number from 0 to ``k`` - 1, to ``posts (text, ...)``.
@@ -27,8 +31,12 @@ def assign_topics(posts: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     """
     words = posts.withColumn("_words", F.array_distinct(F.array_remove(tokens("text"), "")))
     filled = words.where(F.size("_words") > 0)
-    if filled.isEmpty():
+    held = filled.count()
+    if not held:
         return posts.withColumn("topic", F.lit(None).cast("int"))
+    # Vectors take many times the bytes of the texts by which a scan is cut into tasks.
+    made = parts(held, PART_POSTS)
+    learnt = filled.select("_words").repartition(made) if made > filled.rdd.getNumPartitions() else filled
     steps = [
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES, binary=True),
         IDF(inputCol="_counts", outputCol="_weights", minDocFreq=MIN_POSTS),
@@ -36,7 +44,7 @@ def assign_topics(posts: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
         # The row solver also copes with fewer different posts than topics.
         KMeans(featuresCol="_vector", predictionCol="_topic", k=k, seed=seed, maxIter=20, solver="row"),
     ]
-    model = Pipeline(stages=steps).fit(filled)
+    model = Pipeline(stages=steps).fit(learnt)
     return model.transform(words).select(*posts.columns, F.when(F.size("_words") > 0, F.col("_topic")).alias("topic"))
 
 

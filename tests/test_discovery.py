@@ -154,6 +154,15 @@ def test_topics_share_words(spark, sf001):
     assert sum(n / total * math.log(n * total / (by_topic[topic] * held[token])) for (topic, token), n in pairs.items()) >= 0.2
 
 
+def test_topics_are_learnt_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(topics, "PART_POSTS", 100, raising=False)
+    posts = spark.range(0, 1000, 1, 1).selectExpr("id AS post_id", "concat('w', id % 7, ' v', id % 5) AS text")
+    sizes, fit = [], topics.Pipeline.fit
+    seen = lambda self, df: sizes.extend(df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()) or fit(self, df)
+    monkeypatch.setattr(topics.Pipeline, "fit", seen)
+    assert assign_topics(posts).where("topic BETWEEN 0 AND 9").count() == 1000
+    assert sum(sizes) == 1000 and max(sizes) <= 150
+
 
 def test_topics_of_few_posts(spark):
     few = spark.createDataFrame([(1, None), (2, ""), (3, " "), (4, "one two")], "post_id long, text string")
