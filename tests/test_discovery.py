@@ -200,3 +200,12 @@ def test_search_index_has_parts_of_bounded_size(one_part, scratch):
     assert words.agg({"uses": "sum"}).first()[0] == 2_500_000 and max(sizes) <= 1_200_000
     found = search(one_part, scratch, one_part.createDataFrame([("w1",), ("none",)], "term string"), 3).collect()
     assert sorted((r.term, r.rank) for r in found) == [("w1", 1), ("w1", 2), ("w1", 3)]
+
+
+def test_ngrams_are_counted_in_parts_of_bounded_size(one_part):
+    # One text in many copies: they must not meet in one part either.
+    posts = one_part.range(0, 20_000, 1, 1).selectExpr("repeat('ab cd ', 200) AS text")
+    counts = ngram_counts(posts, 2)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert int(re.search(r"RepartitionByExpression \[_row#\d+L?\], (\d+)", plan)[1]) == 4
+    assert {r.term: r.cnt for r in counts.collect()} == {"ab cd": 4_000_000, "cd ab": 3_980_000}
