@@ -165,13 +165,13 @@ class Network:
         """Scores of the full windows that begin at each of the words ``which``, as ``forward`` gives them.
 
         Neighbouring windows read neighbouring words, so each step takes a slice of the gates'
-        inputs. Signs and factors of the gates' exponentials are put into the weights.
+        inputs. A gate is (1 + tanh(x / 2)) / 2, as one tanh is cheaper than an exponential and a
+        division; the halves of x, and that of the reset gate, are put into the weights.
         """
         w, size = self.weights, STATE_SIZE
-        factor = np.repeat(np.array([-1, -1, 2], dtype=np.float32), size)
-        inputs = [np.ascontiguousarray((g * factor).T) for g in gates]
+        inputs = [g * np.repeat(np.array([0.5, 0.5, 1], dtype=np.float32), size) for g in gates]
         heads = np.stack([w["attention"], w["output"]])
-        layers = [np.concatenate([(w["recurrent"][s] * factor).T, heads[:, s * size : (s + 1) * size]]) for s in (0, 1)]
+        layers = [np.concatenate([0.5 * w["recurrent"][s].T, heads[:, s * size : (s + 1) * size]]) for s in (0, 1)]
         out = np.zeros(len(which), dtype=np.float32)
         for k in range(0, len(which) - WINDOW + 1, BLOCK):
             part = which[k : k + BLOCK + WINDOW - 1]
@@ -181,24 +181,21 @@ class Network:
             both, new = passed[: 2 * size], passed[2 * size : 3 * size]
             update, reset = both[:size], both[size:]
             for side, layer in enumerate(layers):
-                own, state = inputs[side].take(part, axis=1), np.zeros((size, rows), dtype=np.float32)
-                with np.errstate(over="ignore"):
-                    for t in range(WINDOW) if side == 0 else range(WINDOW - 1, -1, -1):
-                        np.matmul(layer, state, out=passed)
-                        seen[t - 1 if side == 0 else t + 1] += passed[3 * size :]  # of the word before
-                        both += own[: 2 * size, t : t + rows]
-                        np.exp(both, out=both)
-                        both += 1
-                        np.reciprocal(both, out=both)
-                        new *= reset
-                        new += own[2 * size :, t : t + rows]
-                        np.exp(new, out=new)
-                        new += 1
-                        np.divide(-2, new, out=new)
-                        new += 1
-                        state -= new
-                        state *= update
-                        state += new
+                own = np.ascontiguousarray(inputs[side][part].T)
+                state = np.zeros((size, rows), dtype=np.float32)
+                for t in range(WINDOW) if side == 0 else range(WINDOW - 1, -1, -1):
+                    np.matmul(layer, state, out=passed)
+                    seen[t - 1 if side == 0 else t + 1] += passed[3 * size :]  # of the word before
+                    both += own[: 2 * size, t : t + rows]
+                    np.tanh(both, out=both)
+                    both += 1
+                    new *= reset
+                    new += own[2 * size :, t : t + rows]
+                    np.tanh(new, out=new)
+                    update *= 0.5
+                    state -= new
+                    state *= update
+                    state += new
                 seen[t] += layer[3 * size :] @ state
             seen = seen[:WINDOW]
             weight = np.exp(seen[:, 0] - seen[:, 0].max(axis=0))
